@@ -13,10 +13,24 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Fragments each query builds on, in order.
+WINDOWS = ("clean_bars", "day_summary", "window_table")
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "ingest_price_bars": ("clean_bars",),
     "ingest_vol_bars": ("clean_bars",),
-    "expiry_windows": ("clean_bars", "day_summary"),
+    "daily_bars": ("clean_bars",),
+    "tuesday_weeks": ("clean_bars",),
+    "trading_calendar": ("clean_bars",),
+    "expiry_dates": ("clean_bars",),
+    "cumulative_returns": ("clean_bars",),
+    "nearest_trading_day": ("clean_bars",),
+    "forward_actuals": ("clean_bars",),
+    "first_hour_features": ("clean_bars", "day_summary"),
+    "expiry_windows": WINDOWS,
+    "weekly_range_metrics": WINDOWS,
+    "range_exceedance": WINDOWS,
+    "range_percentiles": WINDOWS,
+    "band_reliability": WINDOWS,
+    "clean_manual_inputs": (),
 }
 
 
