@@ -17,12 +17,13 @@ def _ordered() -> Window:
     return Window.partitionBy("symbol", "week_num").orderBy("mon_date")
 
 
-def rolling_features(windows: DataFrame, sizes: tuple[int, ...] = ROLLING_SIZES) -> DataFrame:
+def rolling_features(windows: DataFrame, sizes: tuple[int, ...] = ROLLING_SIZES, require_complete: bool = True) -> DataFrame:
     """Rolling weekly features over the last N rows (not days); a frame short of N values is null.
 
     Adds mon_1h_range and, per N: mon_1h_close_mom_{N}d, mon_1h_close_roll_mean_{N}d,
     mon_1h_close_roll_std_{N}d, mon_1h_range_vol_{N}d and vix_vol_{N}d. Rows with a null in any
-    window column or feature are then dropped.
+    window column or feature are then dropped; with ``require_complete=False`` only rows missing a
+    feature are dropped, which keeps recent Mondays whose expiry lies ahead (for scoring).
     """
     w = _ordered()
     df = windows.withColumn("mon_1h_range", F.col("mon_1h_high") - F.col("mon_1h_low"))
@@ -39,6 +40,9 @@ def rolling_features(windows: DataFrame, sizes: tuple[int, ...] = ROLLING_SIZES)
         cols[f"mon_1h_range_vol_{n}d"] = full("mon_1h_range", F.stddev_samp)
         cols[f"vix_vol_{n}d"] = full("vix_mon_close", F.stddev_samp)
     out = df.withColumns(cols)
+    if not require_complete:
+        return out.dropna(subset=["mon_1h_open", "mon_1h_high", "mon_1h_low", "mon_1h_close", "vix_mon_open",
+                                  "vix_mon_high", "vix_mon_low", "vix_mon_close", "mon_1h_range", *cols.keys()])
     return out.dropna(subset=[*WINDOW_COLUMNS, "mon_1h_range", *cols.keys()])
 
 
