@@ -50,6 +50,16 @@ DEFAULT_HOURS = MarketHours()
 ERA_CUTOFF = "2020-03-01"
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings the studies rely on.
+
+    The window-feature plans carry dozens of derived columns over ordered windows; Catalyst's
+    constraint inference grows combinatorially on such plans and can exhaust the driver heap while
+    planning. Filters are still pushed down without it, so it is switched off.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 

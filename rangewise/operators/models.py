@@ -188,36 +188,69 @@ def top_importances(meta: DataFrame, top: int = 15) -> DataFrame:
     return imp.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
 
 
+_LOADED: dict[tuple[str, datetime], PipelineModel] = {}
+
+
+def load_models(keys: list[tuple[str, datetime]], parallelism: int = 8) -> dict[tuple[str, datetime], PipelineModel | None]:
+    """Load registered pipelines by (path, training time), several at once; a model that cannot be
+    loaded maps to None. Loaded models are kept for the life of the process, keyed so that a
+    retrained model at the same path is loaded afresh."""
+    def load(key):
+        if key not in _LOADED:
+            try:
+                _LOADED[key] = PipelineModel.load(key[0])
+            except Exception:
+                return key, None
+        return key, _LOADED[key]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(pool.map(load, sorted(set(keys), key=lambda k: k[0])))
+
+
 def score(spark: SparkSession, meta: DataFrame, rows: DataFrame, id_cols: list[str]) -> DataFrame:
     """Score ``rows`` (id_cols, week_num, features...) with every registered model of their week_num.
 
     Returns (id_cols, week_num, target, model_type, value). A model whose features are missing
     in a row, or that cannot be loaded, gives null for it. Models are loaded on the driver (their
     number is fixed by targets x horizons x types); scoring runs distributed.
+
+    Per horizon the models are applied as one chain of transforms over the same rows, each adding
+    its prediction as a column, and the columns are then unpivoted: the plan grows linearly with
+    the number of models instead of as a union of one branch per model. Missing features are fed
+    to the assembler as 0.0 and the prediction is nulled for those rows.
     """
-    entries = meta.select("target", "week_num", "model_type", "feature_columns", "path").collect()
-    parts = []
+    entries = meta.select("target", "week_num", "model_type", "feature_columns", "path", "training_date").collect()
+    loaded = load_models([(e["path"], e["training_date"]) for e in entries])
+    out_schema = ", ".join([f"{c} {t}" for c, t in rows.select(*id_cols).dtypes])
+    empty = spark.createDataFrame([], f"{out_schema}, week_num int, target string, model_type string, value double")
+    by_week: dict[int, list] = {}
     for e in entries:
-        subset = rows.filter(F.col("week_num") == e["week_num"])
-        feats = list(e["feature_columns"])
-        present = [c for c in feats if c in rows.columns]
-        base = subset.select(*id_cols, "week_num", *[F.col(c).cast("double").alias(c) if c in present else F.lit(None).cast("double").alias(c) for c in feats])
-        complete = F.lit(True)
-        for c in feats:
-            complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-        ok_rows = base.filter(complete)
-        missing = base.filter(~complete).select(*id_cols, "week_num", F.lit(None).cast("double").alias("value"))
-        try:
-            model = PipelineModel.load(e["path"])
-            scored = model.transform(ok_rows).select(*id_cols, "week_num", F.col("prediction").alias("value"))
-        except Exception:
-            scored = ok_rows.select(*id_cols, "week_num", F.lit(None).cast("double").alias("value"))
-        parts.append(scored.unionByName(missing).withColumns({"target": F.lit(e["target"]), "model_type": F.lit(e["model_type"])}))
-    if not parts:
-        schema = ", ".join([f"{c} string" for c in id_cols])
-        return spark.createDataFrame([], f"{schema}, week_num int, target string, model_type string, value double")
-    out = parts[0]
-    for p in parts[1:]:
+        by_week.setdefault(int(e["week_num"]), []).append(e)
+    parts = []
+    for week_num, group in sorted(by_week.items()):
+        feats = sorted({c for e in group for c in e["feature_columns"]})
+        base = rows.filter(F.col("week_num") == week_num).select(
+            *id_cols, F.col("week_num").cast("int").alias("week_num"),
+            *[F.col(c).cast("double").alias(f"_raw_{c}") if c in rows.columns else F.lit(None).cast("double").alias(f"_raw_{c}") for c in feats])
+        ok = {c: F.col(f"_raw_{c}").isNotNull() & ~F.isnan(F.col(f"_raw_{c}")) for c in feats}
+        df = base.withColumns({c: F.when(ok[c], F.col(f"_raw_{c}")).otherwise(F.lit(0.0)) for c in feats})
+        values = []
+        for n, e in enumerate(group):
+            col = f"_pred_{n}"
+            complete = F.lit(True)
+            for c in e["feature_columns"]:
+                complete = complete & ok[c]
+            model = loaded.get((e["path"], e["training_date"]))
+            if model is not None:
+                df = model.transform(df).withColumn(col, F.when(complete, F.col("prediction"))).drop("prediction", "features")
+            else:
+                df = df.withColumn(col, F.lit(None).cast("double"))
+            values.append(F.struct(F.lit(e["target"]).alias("target"), F.lit(e["model_type"]).alias("model_type"),
+                                   F.col(col).cast("double").alias("value")))
+        long = df.select(*id_cols, "week_num", F.explode(F.array(*values)).alias("_p"))
+        parts.append(long.select(*id_cols, "week_num", "_p.target", "_p.model_type", "_p.value"))
+    out = empty
+    for p in parts:
         out = out.unionByName(p)
     return out
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rangewise.config import DEFAULT_HOURS, MarketHours
+from rangewise.config import DEFAULT_HOURS, MarketHours, checkpoint_dir
 from rangewise.operators.daily import day_summary, seconds_of_day, vix_by_symbol
 
 OHLC = ("open", "high", "low", "close")
@@ -120,9 +120,15 @@ def expiry_windows(
     instruments: DataFrame,
     hours: MarketHours = DEFAULT_HOURS,
 ) -> DataFrame:
-    """The expiry window table (columns ``WINDOW_COLUMNS``) from clean price and VIX bars."""
-    pday = day_summary(price, hours=hours)
-    vday = vix_day_summary(vix, instruments, hours)
+    """The expiry window table (columns ``WINDOW_COLUMNS``) from clean price and VIX bars.
+
+    The price day summary is read five times (start days, nominal and fallback expiry, extremes)
+    and the VIX one twice, so both are written once to the checkpoint folder: the bars are cleaned
+    and aggregated a single time, and the rest of the plan starts from compact day tables.
+    """
+    checkpoint_dir(price.sparkSession)
+    pday = day_summary(price, hours=hours).checkpoint()
+    vday = vix_day_summary(vix, instruments, hours).checkpoint()
     starts = window_starts(pday, hours)
     horizons = F.array(*[F.lit(int(n)) for n in hours.horizons])
     windows = starts.withColumn("week_num", F.explode(horizons))

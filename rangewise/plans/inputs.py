@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rangewise.config import DEFAULT_HOURS, MarketHours
+from rangewise.config import DEFAULT_HOURS, MarketHours, prepare_session
 from rangewise.sources.bars import clean_price_bars, clean_vol_bars
 from rangewise.sources.tables import read_table
 
@@ -15,6 +15,7 @@ class Inputs:
     """Lazily built DataFrames over one data folder. Nothing is computed until an action runs."""
 
     def __init__(self, spark: SparkSession, data_dir: str, hours: MarketHours = DEFAULT_HOURS):
+        prepare_session(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.hours = hours
@@ -38,4 +39,6 @@ class Inputs:
     def windows(self) -> DataFrame:
         from rangewise.operators.windows import expiry_windows
 
-        return expiry_windows(self.price, self.vix, self.instruments, self.hours)
+        # Most studies read the windows several times (features, labels, splits, joins back), so
+        # the table is materialised once per query in the checkpoint folder.
+        return expiry_windows(self.price, self.vix, self.instruments, self.hours).checkpoint()
