@@ -214,20 +214,22 @@ def score(spark: SparkSession, meta: DataFrame, rows: DataFrame, id_cols: list[s
     in a row, or that cannot be loaded, gives null for it. Models are loaded on the driver (their
     number is fixed by targets x horizons x types); scoring runs distributed.
 
-    Per horizon the models are applied as one chain of transforms over the same rows, each adding
-    its prediction as a column, and the columns are then unpivoted: the plan grows linearly with
-    the number of models instead of as a union of one branch per model. Missing features are fed
+    Per horizon and target the models are applied as one chain of transforms over the same rows,
+    each adding its prediction as a column, and the columns are then unpivoted: the plan has one
+    branch per (horizon, target) instead of one per model. Missing features are fed
     to the assembler as 0.0 and the prediction is nulled for those rows.
     """
     entries = meta.select("target", "week_num", "model_type", "feature_columns", "path", "training_date").collect()
     loaded = load_models([(e["path"], e["training_date"]) for e in entries])
     out_schema = ", ".join([f"{c} {t}" for c, t in rows.select(*id_cols).dtypes])
     empty = spark.createDataFrame([], f"{out_schema}, week_num int, target string, model_type string, value double")
-    by_week: dict[int, list] = {}
+    # One chain per (horizon, target): a handful of models per chain keeps each generated stage
+    # within the JVM's method-size limit, so whole-stage code generation stays on.
+    chains: dict[tuple[int, str], list] = {}
     for e in entries:
-        by_week.setdefault(int(e["week_num"]), []).append(e)
+        chains.setdefault((int(e["week_num"]), e["target"]), []).append(e)
     parts = []
-    for week_num, group in sorted(by_week.items()):
+    for (week_num, _), group in sorted(chains.items()):
         feats = sorted({c for e in group for c in e["feature_columns"]})
         base = rows.filter(F.col("week_num") == week_num).select(
             *id_cols, F.col("week_num").cast("int").alias("week_num"),

@@ -78,20 +78,83 @@ def _horizons(df: DataFrame, i: Inputs) -> DataFrame:
     return df.withColumn("week_num", F.explode(F.array(*[F.lit(int(h)) for h in i.hours.horizons])))
 
 
-def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ensemble prediction per instrument, horizon and target from the newest first-hour features."""
-    i = Inputs(spark, data_dir)
-    meta = _registry(i)
+def _latest_rows(i: Inputs) -> DataFrame:
+    """Newest first-hour features of every instrument, one row per horizon, with the latest
+    rolling features on or before that day (req_id = symbol|week_num)."""
     days = _first_hour_days(i)
     latest = days.groupBy("symbol").agg(F.max_by(F.struct(*[c for c in days.columns if c != "symbol"]), "trade_date").alias("d")).select(
         "symbol", "d.*").withColumnRenamed("trade_date", "feature_date")
     req = _horizons(latest, i).withColumn("req_id", F.concat_ws("|", "symbol", F.col("week_num").cast("string")))
-    rows = req.join(_rolling_asof(i, req, "req_id", "feature_date"), on=["req_id", "week_num"], how="left").checkpoint()
+    return req.join(_rolling_asof(i, req, "req_id", "feature_date"), on=["req_id", "week_num"], how="left").checkpoint()
+
+
+def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble prediction per instrument, horizon and target from the newest first-hour features."""
+    i = Inputs(spark, data_dir)
+    meta = _registry(i)
+    rows = _latest_rows(i)
     preds = models.score(spark, meta, rows, ["req_id", "symbol", "feature_date"])
     ens = models.ensemble(preds, ["req_id", "symbol", "feature_date"])
     return ens.select("symbol", "week_num", "target", "feature_date", "n_models", "ensemble")
 
 
+# Scenario axes: percent moves of Monday's first-hour prices and of its VIX levels.
+PRICE_STEPS = (-5.0, -2.5, 0.0, 2.5, 5.0)
+VIX_STEPS = (-20.0, -10.0, 0.0, 10.0, 20.0)
+# Monday VIX closes tried one at a time in the sensitivity study.
+VIX_LEVELS = (10.0, 12.5, 15.0, 17.5, 20.0, 25.0, 30.0, 40.0)
+
+
+def _step_name(v: float) -> str:
+    return ("m" if v < 0 else "p" if v > 0 else "") + f"{abs(v):g}".replace(".", "_")
+
+
+def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble prediction of each instrument's latest row with its first-hour prices moved by
+    each of ``PRICE_STEPS`` and its VIX by each of ``VIX_STEPS`` (percent), one row per price step
+    and one ``vix_<step>`` column per VIX step, with the recomputed price-to-VIX ratio of the
+    unchanged-VIX scenario. The 25 scenarios are a fixed array exploded per row."""
+    i = Inputs(spark, data_dir)
+    meta = _registry(i)
+    rows = _latest_rows(i)
+    steps = F.array(*[F.struct(F.lit(p).alias("price_pct"), F.lit(v).alias("vix_pct")) for p in PRICE_STEPS for v in VIX_STEPS])
+    scen = rows.withColumn("_s", F.explode(steps)).select("*", "_s.*").drop("_s")
+    pf, vf = 1 + F.col("price_pct") / 100, 1 + F.col("vix_pct") / 100
+    scen = scen.withColumns({
+        **{f"mon_1h_{c}": F.col(f"mon_1h_{c}") * pf for c in OHLC}, "mon_1h_range": F.col("mon_1h_range") * pf,
+        **{f"vix_mon_{c}": F.col(f"vix_mon_{c}") * vf for c in OHLC},
+    }).withColumn("scen_id", F.concat_ws("|", "req_id", F.col("price_pct").cast("string"), F.col("vix_pct").cast("string")))
+    ens = models.ensemble(models.score(spark, meta, scen, ["scen_id"]), ["scen_id"])
+    ctx = scen.select("scen_id", "symbol", "price_pct", "vix_pct", F.col("mon_1h_close").alias("price_level"),
+                      F.try_divide("mon_1h_close", "vix_mon_close").alias("price_to_vix"))
+    j = ens.join(ctx, on="scen_id")
+    base_ratio = j.filter(F.col("vix_pct") == 0).groupBy("symbol", "week_num", "target", "price_pct").agg(
+        F.first("price_level").alias("price_level"), F.first("price_to_vix").alias("price_to_vix"))
+    wide = j.groupBy("symbol", "week_num", "target", "price_pct").pivot("vix_pct", list(VIX_STEPS)).agg(F.first("ensemble"))
+    wide = wide.withColumnsRenamed({str(v): f"vix_{_step_name(v)}" for v in VIX_STEPS})
+    return wide.join(base_ratio, on=["symbol", "week_num", "target", "price_pct"], how="left").select(
+        "symbol", "week_num", "target", "price_pct", "price_level", "price_to_vix", *[f"vix_{_step_name(v)}" for v in VIX_STEPS])
+
+
+def sensitivity_analysis(spark: SparkSession, data_dir: str, feature: str = "vix_mon_close",
+                         values: tuple[float, ...] = VIX_LEVELS) -> DataFrame:
+    """Ensemble prediction of each instrument's latest row with ``feature`` set to each listed
+    value, and its change from the prediction of the unchanged row."""
+    i = Inputs(spark, data_dir)
+    meta = _registry(i)
+    rows = _latest_rows(i)
+    base = models.ensemble(models.score(spark, meta, rows, ["req_id", "symbol"]), ["req_id", "symbol"]).select(
+        "req_id", "target", F.col("ensemble").alias("base_prediction"))
+    varied = rows.withColumn("set_value", F.explode(F.array(*[F.lit(float(v)) for v in values]))).withColumn(
+        feature, F.col("set_value")).withColumn("var_id", F.concat_ws("|", "req_id", F.col("set_value").cast("string")))
+    ids = ["var_id", "req_id", "symbol", "set_value"]
+    ens = models.ensemble(models.score(spark, meta, varied, ids), ids)
+    return ens.join(base, on=["req_id", "target"], how="left").select(
+        "symbol", "week_num", "target", F.lit(feature).alias("feature"), F.col("set_value").alias("value"),
+        F.col("ensemble").alias("prediction"), "base_prediction",
+        (F.col("ensemble") - F.col("base_prediction")).alias("change"))
+
+
 def predict_latest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested JSON record per instrument: inputs, per-model values and ensembles."""
     i = Inputs(spark, data_dir)
