@@ -3,10 +3,13 @@ point-in-time backtest. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rangewise.config import checkpoint_dir
+from rangewise.config import ERA_CUTOFF, checkpoint_dir
 from rangewise.operators import asof, clusters, features, models
 from rangewise.operators.daily import day_summary, vix_by_symbol
 from rangewise.plans.inputs import Inputs
@@ -229,3 +232,42 @@ def write_backtest_ledger(spark: SparkSession, data_dir: str, out_path: str) ->
     led = backtest_ledger(spark, data_dir).withColumn("test_date", F.date_format("test_date", "yyyy-MM-dd"))
     led.write.mode("overwrite").option("header", "true").csv(out_path)
     return out_path
+
+
+def cross_era_evaluation(spark: SparkSession, data_dir: str, target: str = "total_range") -> DataFrame:
+    """Fit a linear range model per horizon on each market era (before and from the era cutoff)
+    and score it on the held-out later rows of every era: RMSE, MAE and R2 per (week_num,
+    train_era, test_era). The held-out rows of each era are its last 20% of Mondays after a
+    one-horizon gap, as in the main training split."""
+    i = Inputs(spark, data_dir)
+    checkpoint_dir(spark)
+    era = F.when(F.col("mon_date") < F.lit(ERA_CUTOFF).cast("date"), "before").otherwise("after")
+    table = features.rolling_features(i.windows).withColumn("era", era).select(*KEYS, "era", *models.MONDAY_FEATURES, target).filter(
+        F.col(target).isNotNull()).checkpoint()
+    splits = None
+    for name in ("before", "after"):
+        part = clusters.holdout_split(table.filter(F.col("era") == name))
+        splits = part if splits is None else splits.unionByName(part)
+    data = table.join(splits, on=KEYS).checkpoint()
+    rows = []
+    for wk in sorted(r[0] for r in data.select("week_num").distinct().collect()):
+        for train_era in ("before", "after"):
+            train = data.filter((F.col("week_num") == wk) & (F.col("era") == train_era) & (F.col("split") == "train"))
+            pipe = Pipeline(stages=[VectorAssembler(inputCols=list(models.MONDAY_FEATURES), outputCol="features"),
+                                    LinearRegression(labelCol=target, featuresCol="features")])
+            try:
+                model, n_train = pipe.fit(train), train.count()
+            except Exception:
+                model, n_train = None, 0
+            for test_era in ("before", "after"):
+                test = data.filter((F.col("week_num") == wk) & (F.col("era") == test_era) & (F.col("split") == "test"))
+                m = {"n": 0, "rmse": None, "mae": None, "sse": None, "sst": None}
+                if model is not None:
+                    err = F.col("prediction") - F.col(target)
+                    m = model.transform(test).agg(
+                        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+                        F.sum(err * err).alias("sse"), (F.var_pop(target) * F.count(F.lit(1))).alias("sst")).first().asDict()
+                r2 = 1 - m["sse"] / m["sst"] if m["sst"] else None
+                rows.append((wk, train_era, test_era, int(n_train), int(m["n"] or 0), m["rmse"], m["mae"], r2))
+    return spark.createDataFrame(rows, "week_num int, train_era string, test_era string, n_train bigint, n_test bigint, "
+                                       "rmse double, mae double, r2 double")
