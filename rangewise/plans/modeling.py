@@ -3,6 +3,8 @@ point-in-time backtest. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -271,3 +273,48 @@ def cross_era_evaluation(spark: SparkSession, data_dir: str, target: str = "tota
                 rows.append((wk, train_era, test_era, int(n_train), int(m["n"] or 0), m["rmse"], m["mae"], r2))
     return spark.createDataFrame(rows, "week_num int, train_era string, test_era string, n_train bigint, n_test bigint, "
                                        "rmse double, mae double, r2 double")
+
+
+def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_range", length_weeks: int = 26,
+                       step_weeks: int = 13, parallelism: int = 8) -> DataFrame:
+    """Refit a linear range model on every ``length_weeks`` window of Mondays, stepping
+    ``step_weeks``, per horizon; report the in-window RMSE and R2, the mean Monday VIX and the
+    volatility (sample std of the week-over-week % change of Monday's close) of each window.
+
+    Windows start at the horizon's first Monday. Each row falls in at most
+    ``ceil(length / step)`` windows, so it is assigned by a bounded explode rather than a join.
+    """
+    i = Inputs(spark, data_dir)
+    checkpoint_dir(spark)
+    step, length = step_weeks * 7, length_weeks * 7
+    table = features.rolling_features(i.windows).filter(F.col(target).isNotNull())
+    w = Window.partitionBy("symbol", "week_num").orderBy("mon_date")
+    table = table.withColumn("_chg", (F.try_divide("mon_1h_close", F.lag("mon_1h_close").over(w)) - 1) * 100)
+    origin = table.groupBy("week_num").agg(F.min("mon_date").alias("_origin"))
+    per = -(-length // step)
+    j = table.join(F.broadcast(origin), on="week_num").withColumn("_k", F.floor(F.datediff("mon_date", "_origin") / step).cast("int"))
+    j = j.withColumn("window", F.explode(F.sequence(F.greatest(F.col("_k") - (per - 1), F.lit(0)), F.col("_k"))))
+    j = j.withColumn("window_start", F.date_add("_origin", F.col("window") * step)).filter(
+        F.col("mon_date") < F.date_add("window_start", length))
+    data = j.select("week_num", "window", "window_start", *models.MONDAY_FEATURES, target, "vix_mon_close", "_chg").checkpoint()
+    stats = data.groupBy("week_num", "window", "window_start").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("vix_mon_close").alias("mean_vix"), F.stddev_samp("_chg").alias("volatility"))
+    keys = [(r["week_num"], r["window"]) for r in stats.select("week_num", "window").collect()]
+
+    def fit(key):
+        wk, win = key
+        part = data.filter((F.col("week_num") == wk) & (F.col("window") == win))
+        pipe = Pipeline(stages=[VectorAssembler(inputCols=list(models.MONDAY_FEATURES), outputCol="features"),
+                                LinearRegression(labelCol=target, featuresCol="features")])
+        try:
+            summary = pipe.fit(part).stages[-1].summary
+            return wk, win, float(summary.rootMeanSquaredError), float(summary.r2)
+        except Exception:
+            return wk, win, None, None
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fits = list(pool.map(fit, keys))
+    metrics = spark.createDataFrame(fits, "week_num int, window int, rmse double, r2 double")
+    return stats.join(metrics, on=["week_num", "window"]).select(
+        "week_num", "window", "window_start", F.date_add("window_start", length - 1).alias("window_end"),
+        "n", "rmse", "r2", "mean_vix", "volatility")
