@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangewise.config import ERA_CUTOFF, checkpoint_dir
-from rangewise.operators import asof, clusters, features, models
+from rangewise.operators import asof, classifiers, clusters, features, models
 from rangewise.operators.daily import day_summary, vix_by_symbol
 from rangewise.plans.inputs import Inputs
 
@@ -296,7 +296,8 @@ def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_
     j = j.withColumn("window", F.explode(F.sequence(F.greatest(F.col("_k") - (per - 1), F.lit(0)), F.col("_k"))))
     j = j.withColumn("window_start", F.date_add("_origin", F.col("window") * step)).filter(
         F.col("mon_date") < F.date_add("window_start", length))
-    data = j.select("week_num", "window", "window_start", *models.MONDAY_FEATURES, target, "vix_mon_close", "_chg").checkpoint()
+    cols = list(dict.fromkeys([*models.MONDAY_FEATURES, target, "vix_mon_close", "_chg"]))
+    data = j.select("week_num", "window", "window_start", *cols).checkpoint()
     stats = data.groupBy("week_num", "window", "window_start").agg(
         F.count(F.lit(1)).alias("n"), F.avg("vix_mon_close").alias("mean_vix"), F.stddev_samp("_chg").alias("volatility"))
     keys = [(r["week_num"], r["window"]) for r in stats.select("week_num", "window").collect()]
@@ -318,3 +319,15 @@ def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_
     return stats.join(metrics, on=["week_num", "window"]).select(
         "week_num", "window", "window_start", F.date_add("window_start", length - 1).alias("window_end"),
         "n", "rmse", "r2", "mean_vix", "volatility")
+
+
+def soft_vote_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up-close and wide-range direction of each instrument's newest first-hour row per horizon,
+    by the mean class probability of the logistic, forest and boosted classifiers fitted on all
+    labelled windows; the top class and its mean probability as confidence."""
+    i = Inputs(spark, data_dir)
+    checkpoint_dir(spark)
+    labels = features.range_labels(i.windows).select(*KEYS, "up_close", "wide")
+    table = features.rolling_features(i.windows).select(*KEYS, *models.MONDAY_FEATURES).join(labels, on=KEYS, how="left")
+    rows = _latest_rows(i).select("symbol", "feature_date", "week_num", *models.MONDAY_FEATURES)
+    return classifiers.soft_vote(spark, table, rows, ["symbol", "feature_date"], models.MONDAY_FEATURES)
