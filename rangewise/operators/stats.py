@@ -312,3 +312,19 @@ def vix_quintile_impact(price: DataFrame, vix_by_symbol_bars: DataFrame, daily:
         F.avg("vix").alias("mean_vix"), F.stddev_samp("ret").alias("ret_std"),
         F.count(F.lit(1)).alias("n_bars"), F.avg("range_pct").alias("mean_range_pct"),
     )
+
+
+def assign_windows(df: DataFrame, date_col: str, by: str, length_days: int, step_days: int) -> DataFrame:
+    """Every window ``[start, start + length_days)`` containing each row, windows starting at the
+    first date of its ``by`` group and every ``step_days`` after (columns ``window`` and
+    ``window_start`` added; a row appears once per window holding it).
+
+    A row falls in at most ``ceil(length / step)`` windows, so it is assigned by a bounded
+    explode rather than a join against a window list.
+    """
+    origin = df.groupBy(by).agg(F.min(date_col).alias("_origin"))
+    per = -(-length_days // step_days)
+    j = df.join(F.broadcast(origin), on=by).withColumn("_k", F.floor(F.datediff(date_col, "_origin") / step_days).cast("int"))
+    j = j.withColumn("window", F.explode(F.sequence(F.greatest(F.col("_k") - (per - 1), F.lit(0)), F.col("_k"))))
+    j = j.withColumn("window_start", F.date_add("_origin", F.col("window") * step_days))
+    return j.filter(F.col(date_col) < F.date_add("window_start", length_days)).drop("_origin", "_k")

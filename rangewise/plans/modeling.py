@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangewise.config import ERA_CUTOFF, checkpoint_dir
-from rangewise.operators import asof, classifiers, clusters, features, models
+from rangewise.operators import asof, classifiers, clusters, features, models, stats
 from rangewise.operators.daily import day_summary, vix_by_symbol
 from rangewise.plans.inputs import Inputs
 
@@ -281,8 +281,7 @@ def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_
     ``step_weeks``, per horizon; report the in-window RMSE and R2, the mean Monday VIX and the
     volatility (sample std of the week-over-week % change of Monday's close) of each window.
 
-    Windows start at the horizon's first Monday. Each row falls in at most
-    ``ceil(length / step)`` windows, so it is assigned by a bounded explode rather than a join.
+    Windows start at the horizon's first Monday (``stats.assign_windows``).
     """
     i = Inputs(spark, data_dir)
     checkpoint_dir(spark)
@@ -290,17 +289,12 @@ def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_
     table = features.rolling_features(i.windows).filter(F.col(target).isNotNull())
     w = Window.partitionBy("symbol", "week_num").orderBy("mon_date")
     table = table.withColumn("_chg", (F.try_divide("mon_1h_close", F.lag("mon_1h_close").over(w)) - 1) * 100)
-    origin = table.groupBy("week_num").agg(F.min("mon_date").alias("_origin"))
-    per = -(-length // step)
-    j = table.join(F.broadcast(origin), on="week_num").withColumn("_k", F.floor(F.datediff("mon_date", "_origin") / step).cast("int"))
-    j = j.withColumn("window", F.explode(F.sequence(F.greatest(F.col("_k") - (per - 1), F.lit(0)), F.col("_k"))))
-    j = j.withColumn("window_start", F.date_add("_origin", F.col("window") * step)).filter(
-        F.col("mon_date") < F.date_add("window_start", length))
+    j = stats.assign_windows(table, "mon_date", "week_num", length, step)
     cols = list(dict.fromkeys([*models.MONDAY_FEATURES, target, "vix_mon_close", "_chg"]))
     data = j.select("week_num", "window", "window_start", *cols).checkpoint()
-    stats = data.groupBy("week_num", "window", "window_start").agg(
+    per_window = data.groupBy("week_num", "window", "window_start").agg(
         F.count(F.lit(1)).alias("n"), F.avg("vix_mon_close").alias("mean_vix"), F.stddev_samp("_chg").alias("volatility"))
-    keys = [(r["week_num"], r["window"]) for r in stats.select("week_num", "window").collect()]
+    keys = [(r["week_num"], r["window"]) for r in per_window.select("week_num", "window").collect()]
 
     def fit(key):
         wk, win = key
@@ -316,7 +310,7 @@ def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         fits = list(pool.map(fit, keys))
     metrics = spark.createDataFrame(fits, "week_num int, window int, rmse double, r2 double")
-    return stats.join(metrics, on=["week_num", "window"]).select(
+    return per_window.join(metrics, on=["week_num", "window"]).select(
         "week_num", "window", "window_start", F.date_add("window_start", length - 1).alias("window_end"),
         "n", "rmse", "r2", "mean_vix", "volatility")
 
