@@ -19,8 +19,8 @@ from rangewise.llm.words import owners, slices, split_words, utf8, windows
 
 #: For texts of up to so many bytes, the least and the greatest ratio.
 BANDS = (
-    (250, 0.0, 2.3), (500, 1.05, 2.5), (1_000, 1.1, 2.7), (2_000, 1.2, 2.9),
-    (4_000, 1.25, 3.1), (8_000, 1.3, 3.3), (16_000, 1.3, 3.5), (float("inf"), 1.3, 3.8),
+    (250, 0.0, 2.3), (500, 1.1, 2.5), (1_000, 1.25, 2.7), (2_000, 1.4, 2.9),
+    (4_000, 1.45, 3.1), (8_000, 1.45, 3.3), (16_000, 1.45, 3.5), (float("inf"), 1.45, 3.8),
 )
 CHUNK_BYTES = 2_000
 #: The largest share of a text's chunks that may lie outside the band of their length.

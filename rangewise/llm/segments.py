@@ -12,7 +12,7 @@ import numpy as np
 
 from rangewise.llm.words import hash_runs
 
-KEPT_SEGMENTS = 1_500_000
+KEPT_SEGMENTS = 1_000_000
 
 
 def flatten(lists: list) -> tuple[np.ndarray, np.ndarray]:

@@ -194,15 +194,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     ranked = spark.read.parquet(f"{folder}/ranks").orderBy("rank").select("id").collect()
-    shared = spark.sparkContext.broadcast(np.array([r["id"] for r in ranked], "<u4"))
+    # One number per file, of which the driver holds the list in any case.
+    starts = {r["file"]: r["start"] for r in spark.read.parquet(f"{folder}/index").select("file", "start").collect()}
+    shared = spark.sparkContext.broadcast((np.array([r["id"] for r in ranked], "<u4"), starts))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, start, content in zip(*(batch.column(c) for c in ("file", "start", "content"))):
-                content, start, rows = np.frombuffer(content.as_buffer(), np.uint8), start.as_py(), []
+            token_ids, starts = shared.value
+            for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
+                content, start, rows = np.frombuffer(content.as_buffer(), np.uint8), starts[file], []
                 for key, n, at, size in _records(content):
                     data_at = at + (n + 3) // 4
-                    ids = shared.value[unpack(content[at:data_at], content[data_at : data_at + size], n)]
+                    ids = token_ids[unpack(content[at:data_at], content[data_at : data_at + size], n)]
                     rows.append((key, start, n, ids.tobytes()))
                     start += n
                     if len(rows) == 1000:
@@ -210,8 +213,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         rows = []
                 yield _table(rows)
 
-    files = _contents(spark, folder).join(spark.read.parquet(f"{folder}/index").select("file", "start"), "file")
-    return files.mapInArrow(decode, "key long, start long, n_tokens long, ids binary")
+    return _contents(spark, folder).mapInArrow(decode, "key long, start long, n_tokens long, ids binary")
 
 
 def _table(rows: list[tuple]) -> pa.RecordBatch:

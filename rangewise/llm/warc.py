@@ -99,6 +99,18 @@ def member(record: bytes) -> bytes:
     return header + data + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
 
 
+def _members(content: memoryview) -> Iterator[tuple[int, int]]:
+    """Offset and length of each member with a record, found from header to header."""
+    at = 0
+    while at < len(content):
+        if not content[at + 3]:  # an empty member between groups
+            at += len(EMPTY_MEMBER)
+            continue
+        length = MEMBER_HEADER_SIZE + struct.unpack_from(MEMBER_HEADER, content, at)[8] + 8
+        yield at, length
+        at += length
+
+
 def normalize_archives(spark: SparkSession, plain: str, folder: str) -> None:
     """Rewrite the archives in ``plain`` to ``folder``: ``data`` with a member per record, and ``index``.
 
@@ -121,15 +133,10 @@ def normalize_archives(spark: SparkSession, plain: str, folder: str) -> None:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column("file").to_pylist(), batch.column("content")):
-                content, at, rows = memoryview(content.as_buffer()), 0, []
-                while at < len(content):
-                    if not content[at + 3]:  # an empty member between groups
-                        at += len(EMPTY_MEMBER)
-                        continue
-                    length = MEMBER_HEADER_SIZE + struct.unpack_from(MEMBER_HEADER, content, at)[8] + 8
+                content, rows = memoryview(content.as_buffer()), []
+                for at, length in _members(content):
                     head = zlib.decompressobj(31).decompress(content[at : at + length], 256)
                     rows.append((file, at, length, _page(head, b"WARC-Record-ID"), re.search(rb"WARC-Type: (\w+)", head)[1].decode()))
-                    at += length
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string())
                 columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["file", "offset", "length", "key", "type"])
@@ -151,7 +158,7 @@ def _page(head: bytes, name: bytes) -> int | None:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record that the index lists: ``key``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``payload``.
+    """Every record of the archives: ``key``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``payload``.
 
     Size and digest (lower-case hex of SHA-256) are those of the full payload; for a revisit they
     come from its headers and ``payload`` is null.
@@ -159,27 +166,27 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, places in zip(batch.column("content"), batch.column("places")):
+            for content in batch.column("content"):
                 content, rows, held = memoryview(content.as_buffer()), [], 0
-                for place in places.as_py():
-                    record = zlib.decompress(content[place["offset"] : place["offset"] + place["length"]], 31)
+                for at, length in _members(content):
+                    record = zlib.decompress(content[at : at + length], 31)
                     head, _, rest = record.partition(b"\r\n\r\n")
                     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-                    if place["type"] == "revisit":
+                    kind = re.search(rb"WARC-Type: (\w+)", head)[1].decode()
+                    if kind == "revisit":
                         size, payload = int(re.search(rb"Content-Length: (\d+)", http)[1]), None
                         digest = re.search(rb"WARC-Payload-Digest: sha256:(\w+)", head)[1].decode()
                     else:
                         size, digest = len(payload), sha256(payload).hexdigest()
-                    rows.append((place["key"], size, digest, place["type"], _page(head, b"WARC-Refers-To"), payload))
+                    rows.append((_page(head, b"WARC-Record-ID"), size, digest, kind, _page(head, b"WARC-Refers-To"), payload))
                     held += len(record)
                     if held >= 8 * GROUP_BYTES:
                         yield _record_table(rows)
                         rows, held = [], 0
                 yield _record_table(rows)
 
-    places = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.collect_list(F.struct("offset", "length", "key", "type")).alias("places"))
     schema = "key long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return _files(spark, folder).join(places, "file").select("content", "places").mapInArrow(read, schema)
+    return _files(spark, folder).select("content").mapInArrow(read, schema)
 
 
 def _record_table(rows: list[tuple]) -> pa.RecordBatch:
