@@ -63,17 +63,12 @@ def prepare_session(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (``spark.checkpoint.dir``).
 
-    Iterative operators cut lineage there. The setting must be present; tests set one.
+    Iterative operators cut lineage there. Where it is unset, a folder in the warehouse, which all
+    executors share too, takes its place for the session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        # Single-machine sessions: the machine is the whole cluster, so a private folder serves.
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="rangewise-checkpoints-")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path

@@ -106,7 +106,7 @@ def implied_band_accuracy(bands: DataFrame) -> DataFrame:
     )).alias("s"), ((F.col("lower") <= F.col("n_week_low")) & (F.col("n_week_high") <= F.col("upper"))).alias("_covered")).select(
         "symbol", "week_num", "s.*", "_covered")
     p, a = F.col("pred"), F.col("actual")
-    within = F.abs(p - a) / a * 100 <= 1
+    within = F.try_divide(F.abs(p - a), a) * 100 <= 1
     return sides.groupBy("symbol", "week_num", "side").agg(
         *regression_metrics(p, a),
         (F.avg(F.when(within, 1.0).otherwise(0.0)) * 100).alias("pct_within_1"),
@@ -144,7 +144,7 @@ def signal_pnl(bands: DataFrame) -> DataFrame:
     """Long volatility when the band width exceeds the mean realised range, else short."""
     rows = bands.filter(F.col("upper").isNotNull() & F.col("lower").isNotNull() & F.col("total_range").isNotNull())
     c = F.col("mon_1h_close")
-    r = rows.select(*KEYS, ((F.col("upper") - F.col("lower")) / c * 100).alias("pred"), (F.col("total_range") / c * 100).alias("actual"))
+    r = rows.select(*KEYS, (F.try_divide(F.col("upper") - F.col("lower"), c) * 100).alias("pred"), (F.try_divide("total_range", c) * 100).alias("actual"))
     r = r.withColumn("m", F.avg("actual").over(Window.partitionBy("symbol", "week_num")))
     long = F.col("pred") > F.col("m")
     r = r.withColumns({"position": F.when(long, "long").otherwise("short"),
@@ -165,17 +165,18 @@ def signal_summary(pnl: DataFrame) -> DataFrame:
 def bootstrap_intervals(bands: DataFrame, draws: int = 100, alpha: float = 0.05, seed: int = 42) -> DataFrame:
     """Percentile intervals from resampled residuals (actual high minus band upper) per era.
 
-    Resampling is a join, not a collect: residuals are numbered within their group, each of the
-    ``draws`` draws hashes (seed, group, draw) to a row number, and the drawn residuals are
-    equi-joined back and summarised with exact percentiles per group.
+    Each of the ``draws`` draws resamples a whole group with replacement: a hash of (seed, group,
+    draw, position) picks a row number, and the picked residuals are joined back. The interval
+    width is the mean over the draws of each one's percentile range.
     """
     rows = band_rows(bands).select("symbol", "week_num", era_of("mon_date").alias("era"), (F.col("n_week_high") - F.col("upper")).alias("resid"))
     g = ["symbol", "week_num", "era"]
     numbered = rows.withColumn("_i", F.row_number().over(Window.partitionBy(*g).orderBy("resid")) - 1)
     sizes = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("n"))
     picks = sizes.select(*g, "n", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw")).withColumn(
-        "_i", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in g], F.col("draw")), F.col("n")).cast("int"))
+        "_pos", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).withColumn(
+        "_i", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in g], F.col("draw"), F.col("_pos")), F.col("n")).cast("int"))
     drawn = picks.join(numbered, on=[*g, "_i"])
     lo, hi = alpha / 2, 1 - alpha / 2
-    q = drawn.groupBy(*g).agg(F.first("n").alias("n"), F.percentile("resid", F.array(F.lit(lo), F.lit(hi))).alias("_q"))
-    return q.select(*g, "n", (F.col("_q")[1] - F.col("_q")[0]).alias("mean_width"))
+    q = drawn.groupBy(*g, "draw").agg(F.first("n").alias("n"), F.percentile("resid", F.array(F.lit(lo), F.lit(hi))).alias("_q"))
+    return q.groupBy(*g).agg(F.first("n").alias("n"), F.avg(F.col("_q")[1] - F.col("_q")[0]).alias("mean_width"))

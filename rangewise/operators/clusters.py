@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangewise.functions.columns import pct_change
+from rangewise.operators.neighbours import distributed_rank
 
 KEYS = ["symbol", "week_num", "mon_date"]
 
@@ -96,7 +97,7 @@ def performance_summary(returns: DataFrame, periods: int = 52) -> DataFrame:
         (F.stddev_samp(F.col("r") / 100) * math.sqrt(periods)).alias("volatility"))
     annual = F.pow(1 + F.col("total"), F.lit(float(periods)) / F.col("n")) - 1
     return g.withColumn("annual", annual).withColumn(
-        "sharpe", F.when(F.col("volatility") > 0, F.col("annual") / F.col("volatility")).otherwise(F.lit(0.0))
+        "sharpe", F.when(F.col("volatility") == 0, F.lit(0.0)).otherwise(F.try_divide("annual", "volatility"))
     ).select("symbol", "series", "n", "total", "annual", "volatility", "sharpe")
 
 
@@ -108,3 +109,27 @@ def standardise_columns(df: DataFrame, cols: list[str], by: str) -> DataFrame:
         c: F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0)) for c in cols
     }
     return j.withColumns(z).drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+
+
+def confusion(rows: DataFrame, by: str, classes: list[str]) -> DataFrame:
+    """Count of every pair of ``actual`` and ``predicted`` class per ``by``, and its share of the actual class.
+
+    Pairs that never occur have n 0; the share is null where no row has that actual class.
+    """
+    names = F.array(*map(F.lit, classes))
+    pairs = rows.select(by).distinct().withColumn("actual", F.explode(names)).withColumn("predicted", F.explode(names))
+    counts = rows.groupBy(by, "actual", "predicted").agg(F.count(F.lit(1)).alias("_n"))
+    totals = rows.groupBy(by, "actual").agg(F.count(F.lit(1)).alias("_all"))
+    return pairs.join(counts, on=[by, "actual", "predicted"], how="left").join(totals, on=[by, "actual"], how="left").select(
+        by, "actual", "predicted", F.coalesce("_n", F.lit(0)).alias("n"), (F.coalesce("_n", F.lit(0)) / F.col("_all")).alias("share"))
+
+
+def random_split(rows: DataFrame, by: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Mark exactly ``test_share`` (rounded up) of each group's rows as test rows, chosen by a seeded hash.
+
+    The choice depends on the rows and the seed only, not on their order.
+    """
+    keyed = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *rows.columns))
+    ranked = distributed_rank(keyed, by, ["_draw", *[c for c in rows.columns if c != by]])
+    sizes = rows.groupBy(by).agg(F.ceil(F.count(F.lit(1)) * F.lit(test_share)).alias("_test"))
+    return ranked.join(sizes, on=by).select(*rows.columns, F.when(F.col("rank") <= F.col("_test"), "test").otherwise("train").alias("split"))

@@ -18,7 +18,8 @@ def _ordered() -> Window:
 
 
 def rolling_features(windows: DataFrame, sizes: tuple[int, ...] = ROLLING_SIZES, require_complete: bool = True) -> DataFrame:
-    """Rolling weekly features over the last N rows (not days); a frame short of N values is null.
+    """Rolling weekly features over the last N rows (not days); a frame of fewer than N rows is
+    null, while a missing value within a full frame is passed over.
 
     Adds mon_1h_range and, per N: mon_1h_close_mom_{N}d, mon_1h_close_roll_mean_{N}d,
     mon_1h_close_roll_std_{N}d, mon_1h_range_vol_{N}d and vix_vol_{N}d. Rows with a null in any
@@ -32,7 +33,7 @@ def rolling_features(windows: DataFrame, sizes: tuple[int, ...] = ROLLING_SIZES,
         frame = w.rowsBetween(-(n - 1), 0)
 
         def full(c: str, agg) -> F.Column:
-            return F.when(F.count(c).over(frame) == n, agg(c).over(frame))
+            return F.when(F.count(F.lit(1)).over(frame) == n, agg(c).over(frame))
 
         cols[f"mon_1h_close_mom_{n}d"] = pct_change("mon_1h_close", F.lag("mon_1h_close", n).over(w))
         cols[f"mon_1h_close_roll_mean_{n}d"] = full("mon_1h_close", F.avg)

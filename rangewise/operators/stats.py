@@ -2,8 +2,7 @@
 
 Percentiles are exact with linear interpolation between order statistics (Spark's
 ``percentile``). Groups are per instrument unless stated, so each group is bounded by one
-instrument's history; the all-instrument profile takes ``exact=False`` at very large scale to
-switch to ``percentile_approx``.
+instrument's history.
 """
 
 from __future__ import annotations
@@ -17,12 +16,9 @@ from rangewise.config import ERA_CUTOFF
 from rangewise.functions.columns import pct_change, pct_of
 
 
-def quantiles(c: str | Column, probs: list[float], exact: bool = True) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if exact:
-        return F.percentile(col, arr)
-    return F.percentile_approx(col, arr, 100000).cast("array<double>")
+def quantiles(c: str | Column, probs: list[float]) -> Column:
+    """Exact percentiles with linear interpolation."""
+    return F.percentile(F.col(c) if isinstance(c, str) else c, F.array(*[F.lit(float(p)) for p in probs]))
 
 
 def describe(c: str | Column) -> list[Column]:
@@ -51,13 +47,13 @@ def weekly_range_metrics(windows: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(windows: DataFrame, by: str = "week_num", exact: bool = True) -> DataFrame:
+def column_profile(windows: DataFrame, by: str = "week_num") -> DataFrame:
     """count, nulls, mean, std, min, quartiles, max of every DOUBLE column per ``by``."""
     cols = [f.name for f in windows.schema.fields if f.dataType.typeName() == "double"]
     long = windows.select(by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols
     ])).alias("kv")).select(by, "kv.column", "kv.value")
-    q = quantiles("value", [0.25, 0.5, 0.75], exact)
+    q = quantiles("value", [0.25, 0.5, 0.75])
     return long.groupBy(by, "column").agg(
         F.count("value").alias("count"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
@@ -286,9 +282,9 @@ def option_payoffs(metrics: DataFrame, premiums: range = range(1, 6), wing: floa
     long = F.greatest(r - 2 * p, -2 * p)
     condor = F.when(r <= p + wing, p).otherwise(p - wing)
     s = rows.select("symbol", "week_num", "era", "premium", F.explode(F.array(
-        F.struct(F.lit("long_straddle").alias("strategy"), long.alias("payoff")),
-        F.struct(F.lit("short_straddle").alias("strategy"), (-long).alias("payoff")),
-        F.struct(F.lit("iron_condor").alias("strategy"), condor.alias("payoff")),
+        F.struct(F.lit("long").alias("strategy"), long.alias("payoff")),
+        F.struct(F.lit("short").alias("strategy"), (-long).alias("payoff")),
+        F.struct(F.lit("condor").alias("strategy"), condor.alias("payoff")),
     )).alias("s")).select("symbol", "week_num", "era", "premium", "s.*")
     return s.groupBy("symbol", "week_num", "era", "premium", "strategy").agg(
         F.count(F.lit(1)).alias("n"), F.avg("payoff").alias("mean"),
@@ -324,7 +320,7 @@ def assign_windows(df: DataFrame, date_col: str, by: str, length_days: int, step
     """
     origin = df.groupBy(by).agg(F.min(date_col).alias("_origin"))
     per = -(-length_days // step_days)
-    j = df.join(F.broadcast(origin), on=by).withColumn("_k", F.floor(F.datediff(date_col, "_origin") / step_days).cast("int"))
+    j = df.join(origin, on=by).withColumn("_k", F.floor(F.datediff(date_col, "_origin") / step_days).cast("int"))
     j = j.withColumn("window", F.explode(F.sequence(F.greatest(F.col("_k") - (per - 1), F.lit(0)), F.col("_k"))))
     j = j.withColumn("window_start", F.date_add("_origin", F.col("window") * step_days))
     return j.filter(F.col(date_col) < F.date_add("window_start", length_days)).drop("_origin", "_k")

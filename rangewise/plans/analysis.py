@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangewise.operators import bands, daily, features, regimes, stats
+from rangewise.operators.windows import WINDOW_COLUMNS
 from rangewise.plans.inputs import Inputs
 
 
@@ -72,7 +73,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between every pair of window features and targets."""
     i = Inputs(spark, data_dir)
     feats = features.rolling_features(i.windows)
-    cols = [f.name for f in feats.schema.fields if f.dataType.typeName() == "double"]
+    names = dict.fromkeys([*features.FEATURE_OUTPUT, *WINDOW_COLUMNS])
+    cols = [c for c in names if feats.schema[c].dataType.typeName() == "double"]
     return stats.correlation_matrix(feats, cols)
 
 

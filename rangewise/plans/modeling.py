@@ -45,8 +45,8 @@ def train_range_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_registry_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered model with its key, training time, feature list and metrics."""
-    meta = _registry(Inputs(spark, data_dir))
+    """Every saved model with its key, training time, feature list and metrics."""
+    meta = _registry(Inputs(spark, data_dir)).filter(F.col("n_train") > 0)  # fits that failed left no model
     return meta.select("target", "week_num", "model_type", "training_date", "feature_columns",
                        F.map_filter("metrics", lambda k, v: v.isNotNull()).alias("metrics"))
 
