@@ -12,7 +12,7 @@ import numpy as np
 
 from rangewise.llm.words import hash_runs
 
-KEPT_SEGMENTS = 1_000_000
+KEPT_SEGMENTS = 3_000_000
 
 
 def flatten(lists: list) -> tuple[np.ndarray, np.ndarray]:
@@ -38,13 +38,14 @@ class SegmentIds:
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # in order, with the row of each in the other arrays
+        self.rows = np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 16, np.int32)
         self.used = 0
         self.starts = np.zeros(1 << 16, np.int64)
-        self.sizes = np.zeros(1 << 16, np.int64)
+        self.sizes = np.zeros(1 << 16, np.int32)
 
-    def _add(self, hashes: list[int], segments: list[str]) -> None:
+    def _add(self, hashes: np.ndarray, segments: list[str]) -> None:
         ids, sizes = self.encode(segments)
         n, m = len(self.rows), len(segments)
         while self.used + len(ids) > len(self.ids):
@@ -55,21 +56,26 @@ class SegmentIds:
         self.starts[n : n + m] = self.used + np.cumsum(sizes) - sizes
         self.sizes[n : n + m] = sizes
         self.used += len(ids)
-        self.rows.update(zip(hashes, range(n, n + m)))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.rows = np.insert(self.rows, at, np.arange(n, n + m))
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the segments ``data[starts[i]:ends[i]]`` in order, and the number of ids of each."""
         if len(self.rows) > KEPT_SEGMENTS:
             self.clear()
         found, first, which = np.unique(hash_runs(data, starts, ends), return_index=True, return_inverse=True)
-        hashes = found.tolist()
-        rows = np.fromiter((self.rows.get(h, -1) for h in hashes), np.int64, len(hashes))
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            rows = np.where(self.hashes[at] == found, self.rows[at], -1)
+        else:
+            rows = np.full(len(found), -1)
         if len(new := np.flatnonzero(rows < 0)):
             text = data.tobytes()
             begin, end = starts[first[new]].tolist(), ends[first[new]].tolist()
             at = len(self.rows)
-            self._add([hashes[i] for i in new.tolist()], [text[a:b].decode() for a, b in zip(begin, end)])
+            self._add(found[new], [text[a:b].decode() for a, b in zip(begin, end)])
             rows[new] = np.arange(at, at + len(new))
         rows = rows[which]
-        sizes = self.sizes[rows]
+        sizes = self.sizes[rows].astype(np.int64)
         return self.ids[ranges(self.starts[rows], sizes)], sizes
