@@ -9,7 +9,6 @@ except fitted model parameters. Sub-packages:
 * ``operators`` daily and weekly summaries, expiry windows, statistics, regimes,
                 neighbour searches, models, forecasts and backtests
 * ``plans``     one function per named query, taking ``(spark, data_dir)``
-* ``streaming`` Structured Streaming versions of bar ingestion and first-hour features
 """
 
 from rangewise.config import MarketHours, DEFAULT_HOURS
