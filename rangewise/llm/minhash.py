@@ -22,6 +22,8 @@ from rangewise.llm.words import Words, mix, slices, split_words, windows
 #: A pair of Jaccard similarity 0.8 shares no band with a probability of 0.00007.
 BANDS, ROWS = 24, 5
 BLOCK = 1 << 15  # shingles hashed at a time
+#: Coordinates of which one bit is kept, to pass over pairs that are clearly too different.
+SKETCH_BITS = 512
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -34,11 +36,11 @@ def _permute(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A row of ``BANDS * ROWS`` minima for each set; set ``i`` begins at ``starts[i]`` and isn't empty."""
+def signatures(shingles: np.ndarray, starts: np.ndarray, count: int = BANDS * ROWS) -> np.ndarray:
+    """A row of ``count`` minima for each set; set ``i`` begins at ``starts[i]`` and isn't empty."""
     placed = _permute((shingles >> np.uint64(32)).astype(np.uint32))
-    out = np.empty((len(starts), BANDS * ROWS), np.uint32)
-    for shift in range(BANDS * ROWS):
+    out = np.empty((len(starts), count), np.uint32)
+    for shift in range(count):
         out[:, shift] = np.minimum.reduceat(_permute(placed + np.uint32(shift)), starts)
     return out
 
@@ -66,6 +68,25 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def blocks(sets: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """The sets that aren't empty in blocks: their numbers, their shingles in one array and where each begins."""
+    some: list[int] = []
+    held = 0
+    for i, own in enumerate(sets):
+        if len(own):
+            some.append(i)
+            held += len(own)
+        if some and (held >= BLOCK or i == len(sets) - 1):
+            yield some, np.concatenate([sets[j] for j in some]), np.cumsum([0] + [len(sets[j]) for j in some[:-1]])
+            some, held = [], 0
+
+
+def most_different_bits(percent: int) -> float:
+    """Bits in which sets with ``percent`` per cent in common differ at most, but for 3 pairs in a million."""
+    share = (1 - percent / 100) / 2
+    return SKETCH_BITS * share + 4.5 * (SKETCH_BITS * share * (1 - share)) ** 0.5
+
+
 def sketch(docs: DataFrame, size: int) -> DataFrame:
     """For each row of ``key`` and ``text``: ``n_shingles``, a digest of the set, and its band keys."""
 
@@ -73,17 +94,9 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), size)
             bands: list[np.ndarray] = [np.zeros(0, np.int64)] * len(sets)
-            some: list[int] = []
-            held = 0
-            for i, own in enumerate(sets):
-                if len(own):
-                    some.append(i)
-                    held += len(own)
-                if some and (held >= BLOCK or i == len(sets) - 1):
-                    starts = np.cumsum([0] + [len(sets[j]) for j in some[:-1]])
-                    for j, keys in zip(some, band_keys(signatures(np.concatenate([sets[j] for j in some]), starts))):
-                        bands[j] = keys
-                    some, held = [], 0
+            for some, shingles, starts in blocks(sets):
+                for j, keys in zip(some, band_keys(signatures(shingles, starts))):
+                    bands[j] = keys
             at = np.cumsum([0] + [len(b) for b in bands])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -103,11 +116,18 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
             sets = shingle_sets(batch.column("text"), size)
             at = np.cumsum([0] + [len(s) for s in sets])
             values = pa.array(np.concatenate(sets).view(np.int64))
+            bits = np.zeros((len(sets), SKETCH_BITS // 8), np.uint8)
+            for some, shingles, starts in blocks(sets):
+                bits[some] = np.packbits((signatures(shingles, starts, SKETCH_BITS) & np.uint32(1)).astype(bool), axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), values)], names=["key", "shingles"]
+                [
+                    batch.column("key"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), values),
+                    pa.array(bits.view(np.int64).tolist(), pa.list_(pa.int64())),
+                ],
+                names=["key", "shingles", "bits"],
             )
 
-    return docs.mapInArrow(run, with_key(docs, "shingles array<long>"))
+    return docs.mapInArrow(run, with_key(docs, "shingles array<long>, bits array<long>"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,8 +147,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     key, ``n_shingles``, ``component_id`` (the smallest key of its group) and ``kept`` (whether
     that is its own key, so one document of each group stays). Other columns are left out.
 
-    Equal sets are handled as one. Members of a bucket are first compared with its smallest, then
-    its largest key; what still lies apart in a shared bucket is compared pair by pair.
+    Equal sets are handled as one. Members of a bucket are first compared with the one that meets
+    most others in all buckets, then with its smallest key; what still lies apart in a shared
+    bucket is compared pair by pair, first by 512 bits of longer signatures.
     """
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     sketches = written(sketch(rows, size))
@@ -137,26 +158,36 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .agg(F.min("key").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     )
     entries = classes.select("rep", "n", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count("*").alias("members"), F.min("rep").alias("low"), F.max("rep").alias("high"))
-    buckets = written(entries.join(shared.where("members > 1"), "band").select("band", "rep", "n", "low", "high"))
+    shared = entries.groupBy("band").agg(F.count("*").alias("members"), F.min("rep").alias("low"))
+    together = written(entries.join(shared.where("members > 1"), "band"))
+    # The original of many copies resembles them more than they do each other, so it meets most of them.
+    met = together.groupBy("rep").agg(F.sum("members").alias("met"))
+    central = together.join(met, "rep").groupBy("band").agg(F.max_by("rep", F.struct("met", "rep")).alias("central"))
+    buckets = written(together.join(central, "band").select("band", "rep", "n", "low", "central"))
     wanted = buckets.select(F.col("rep").alias("key")).distinct()
     sets = written(_sets(rows.join(wanted, "key", "left_semi"), size).dropDuplicates(["key"]))
 
-    found = written(_confirmed(buckets.where("rep <> low").select(F.col("low").alias("a"), F.col("rep").alias("b")).distinct(), sets, percent))
+    found = written(_confirmed(buckets.where("rep <> central").select(F.col("central").alias("a"), F.col("rep").alias("b")).distinct(), sets, percent))
     for last in (False, True):
         roots = components(found)
         placed = buckets.join(roots, buckets["rep"] == roots["node"], "left").select(
-            "band", "rep", "n", "high", F.coalesce("component", "rep").alias("component")
+            "band", "rep", "n", "low", "central", F.coalesce("component", "rep").alias("component")
         )
         split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
         placed = written(placed.join(split, "band"))
         if last:
-            groups = placed.select("band", "component").distinct()
-            meeting = groups.join(groups.select("band", F.col("component").alias("other")), "band").where("component < other")
-            right = placed.select("band", F.col("component").alias("other"), F.col("rep").alias("b"), F.col("n").alias("m"))
-            pairs = meeting.join(placed.withColumnRenamed("rep", "a"), ["band", "component"]).join(right, ["band", "other"])
+            # Of two members that lie apart, at least one is outside the component of the central one.
+            main = placed.where("rep = central").select("band", F.col("component").alias("main"))
+            placed = written(placed.join(main, "band").join(sets.select(F.col("key").alias("rep"), "bits"), "rep"))
+            left = placed.where("component <> main").select("band", "component", "n", F.col("rep").alias("a"), F.col("bits").alias("x"))
+            right = placed.select("band", "main", F.col("component").alias("other"), F.col("n").alias("m"), F.col("rep").alias("b"), F.col("bits").alias("y"))
+            differ = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+            apart = (F.col("component") != F.col("other")) & ((F.col("other") == F.col("main")) | (F.col("a") < F.col("b")))
+            pairs = left.withColumnRenamed("band", "own").join(
+                right, (F.col("own") == F.col("band")) & apart & (differ <= most_different_bits(percent))
+            )
         else:
-            pivots = placed.where("rep = high").select("band", F.col("rep").alias("a"), F.col("n").alias("m"), F.col("component").alias("other"))
+            pivots = placed.where("rep = low").select("band", F.col("rep").alias("a"), F.col("n").alias("m"), F.col("component").alias("other"))
             pairs = placed.join(pivots, "band").where("component <> other").withColumnRenamed("rep", "b")
         # Sets whose sizes differ by more than the threshold can't be similar enough.
         able = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
