@@ -20,6 +20,7 @@ from rangewise.llm.words import WORD
 
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
+SHARDS_PER_TASK = 8
 ROUNDS = 20
 CELLS = 4096
 ORDER_GROUPS = 1024
@@ -86,7 +87,9 @@ def drawn_blocks(sources: DataFrame, seed: int) -> DataFrame:
     )
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     plan = counts.unionByName(lacking.where("n > 0")).withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    plan = plan.join(sources, "source").where("first < slots")
+    # A row stands for many slots, so the few rows are dealt out by the number of slots.
+    tasks = int(total // (SHARDS_PER_TASK * SHARD_SLOTS) + 1)
+    plan = plan.join(sources, "source").where("first < slots").repartition(tasks, "shard", "source")
     slots = plan.withColumn("slot", F.explode(F.sequence("first", F.least(F.col("first") + F.col("n"), "slots") - 1)))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     block = shuffled(F.pmod("slot", "blocks"), F.col("blocks"), F.lit(seed), F.col("source"), turn)
