@@ -23,7 +23,7 @@ from rangewise.llm.words import Words, mix, slices, split_words, windows
 BANDS, ROWS = 24, 5
 BLOCK = 1 << 15  # shingles hashed at a time
 #: Coordinates of which one bit is kept, to pass over pairs that are clearly too different.
-SKETCH_BITS = 512
+SKETCH_BITS, FIRST_BITS = 2048, 512
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -75,16 +75,16 @@ def blocks(sets: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray, np.n
     for i, own in enumerate(sets):
         if len(own):
             some.append(i)
-            held += len(own)
+            held += len(own) + 16  # many short sets make large signatures too
         if some and (held >= BLOCK or i == len(sets) - 1):
             yield some, np.concatenate([sets[j] for j in some]), np.cumsum([0] + [len(sets[j]) for j in some[:-1]])
             some, held = [], 0
 
 
-def most_different_bits(percent: int) -> float:
-    """Bits in which sets with ``percent`` per cent in common differ at most, but for 3 pairs in a million."""
+def most_different_bits(percent: int, bits: int) -> float:
+    """Of so many ``bits``, those in which sets with ``percent`` per cent in common differ at most, but for 3 pairs in a million."""
     share = (1 - percent / 100) / 2
-    return SKETCH_BITS * share + 4.5 * (SKETCH_BITS * share * (1 - share)) ** 0.5
+    return bits * share + 4.5 * (bits * share * (1 - share)) ** 0.5
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
@@ -116,18 +116,24 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
             sets = shingle_sets(batch.column("text"), size)
             at = np.cumsum([0] + [len(s) for s in sets])
             values = pa.array(np.concatenate(sets).view(np.int64))
-            bits = np.zeros((len(sets), SKETCH_BITS // 8), np.uint8)
-            for some, shingles, starts in blocks(sets):
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), values)], names=["key", "shingles"])
+
+    return docs.mapInArrow(run, with_key(docs, "shingles array<long>"))
+
+
+def _bits(sets: DataFrame) -> DataFrame:
+    """One bit of each of ``SKETCH_BITS`` coordinates for every set, as an array of longs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [s.values.to_numpy().view(np.uint64) for s in batch.column("shingles")]
+            bits = np.zeros((len(own), SKETCH_BITS // 8), np.uint8)
+            for some, shingles, starts in blocks(own):
                 bits[some] = np.packbits((signatures(shingles, starts, SKETCH_BITS) & np.uint32(1)).astype(bool), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("key"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), values),
-                    pa.array(bits.view(np.int64).tolist(), pa.list_(pa.int64())),
-                ],
-                names=["key", "shingles", "bits"],
-            )
+            values = pa.array(bits.view(np.int64).tolist(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), values], names=["key", "bits"])
 
-    return docs.mapInArrow(run, with_key(docs, "shingles array<long>, bits array<long>"))
+    return sets.select("key", "shingles").mapInArrow(run, with_key(sets, "bits array<long>"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,7 +155,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     Equal sets are handled as one. Members of a bucket are first compared with the one that meets
     most others in all buckets, then with its smallest key; what still lies apart in a shared
-    bucket is compared pair by pair, first by 512 bits of longer signatures.
+    bucket is compared pair by pair, first by single bits of longer signatures.
     """
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
     sketches = written(sketch(rows, size))
@@ -178,13 +184,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         if last:
             # Of two members that lie apart, at least one is outside the component of the central one.
             main = placed.where("rep = central").select("band", F.col("component").alias("main"))
-            placed = written(placed.join(main, "band").join(sets.select(F.col("key").alias("rep"), "bits"), "rep"))
-            left = placed.where("component <> main").select("band", "component", "n", F.col("rep").alias("a"), F.col("bits").alias("x"))
-            right = placed.select("band", "main", F.col("component").alias("other"), F.col("n").alias("m"), F.col("rep").alias("b"), F.col("bits").alias("y"))
-            differ = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+            bits = _bits(sets.join(placed.select(F.col("rep").alias("key")), "key", "left_semi")).withColumnRenamed("key", "rep")
+            placed = placed.join(main, "band").join(bits, "rep")
+            placed = written(placed.join(classes.select("rep", "bands"), "rep"))
+            left = placed.where("component <> main").select("band", "component", "n", F.col("rep").alias("a"), F.col("bits").alias("x"), "bands")
+            right = placed.select("band", "main", F.col("component").alias("other"), F.col("n").alias("m"), F.col("rep").alias("b"), F.col("bits").alias("y"), F.col("bands").alias("met"))
+            # The first bits rule out most pairs at once, all bits most of the others.
+            some = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(FIRST_BITS // 64)), F.lit(0))
+            every = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+            alike = (some <= most_different_bits(percent, FIRST_BITS)) & (every <= most_different_bits(percent, SKETCH_BITS))
             apart = (F.col("component") != F.col("other")) & ((F.col("other") == F.col("main")) | (F.col("a") < F.col("b")))
+            # A pair that shares several bands is compared in the first of them only.
+            first = F.element_at(F.array_intersect("bands", "met"), 1) == F.col("band")
             pairs = left.withColumnRenamed("band", "own").join(
-                right, (F.col("own") == F.col("band")) & apart & (differ <= most_different_bits(percent))
+                right, (F.col("own") == F.col("band")) & apart & alike & first
             )
         else:
             pivots = placed.where("rep = low").select("band", F.col("rep").alias("a"), F.col("n").alias("m"), F.col("component").alias("other"))
