@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 WORD = r"[^\x20\x09-\x0D]+"
 
 WINDOW_BYTES = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
