@@ -53,13 +53,11 @@ class ModelSpec:
         if self.name in ("linear", "linear_basic"):
             return LinearRegression(regParam=0.0, **common)
         if self.name == "elastic_net":
-            return LinearRegression(regParam=0.1, elasticNetParam=0.5, maxIter=25, **common)
+            return LinearRegression(regParam=0.1, elasticNetParam=0.5, **common)
         if self.name == "random_forest":
             return RandomForestRegressor(numTrees=100, maxDepth=5, seed=42, **common)
         if self.name == "boosted_trees":
-            # Each boosting round is a pass over the data; a short, shallow ensemble keeps the
-            # 32 fits per type affordable.
-            return GBTRegressor(maxIter=10, maxDepth=3, seed=42, **common)
+            return GBTRegressor(maxIter=100, maxDepth=3, seed=42, **common)
         raise ValueError(f"unknown model type {self.name}")
 
 
@@ -86,10 +84,14 @@ METADATA_SCHEMA = T.StructType([
 
 
 def registry_dir(spark: SparkSession, data_dir: str) -> str:
-    """Registry folder for models trained on ``data_dir``: the ``rangewise.registry.dir`` setting,
-    else a folder under the shared checkpoint directory."""
+    """Registry folder for models trained on the present bars of ``data_dir``: under the
+    ``rangewise.registry.dir`` setting, else under the shared checkpoint directory.
+
+    Its name follows the paths, sizes and times of the files, so changed bars get models of their own."""
     base = spark.conf.get("rangewise.registry.dir", None) or f"{checkpoint_dir(spark)}/rangewise-registry"
-    return f"{base}/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+    files = spark.read.format("binaryFile").load([f"{data_dir}/{t}.parquet" for t in ("price_bars", "vol_bars", "instruments")])
+    version = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    return f"{base}/{hashlib.sha1(f'{data_dir} {version}'.encode()).hexdigest()[:12]}"
 
 
 def model_path(root: str, target: str, week_num: int, model_type: str) -> str:
@@ -112,6 +114,14 @@ def _importances(model: PipelineModel, spec: ModelSpec, feature_std: dict[str, f
     return list(zip(names, [float(v) for v in vals]))
 
 
+def errors(predicted: DataFrame, target: str) -> dict:
+    """Rows, RMSE, MAE and R2 of ``prediction`` against ``target``. R2 is None if the target doesn't vary."""
+    err = F.col("prediction") - F.col(target)
+    m = predicted.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+                      F.sum(err * err).alias("sse"), (F.var_pop(target) * F.count(F.lit(1))).alias("sst")).first()
+    return {"n": int(m["n"]), "rmse": m["rmse"], "mae": m["mae"], "r2": 1 - m["sse"] / m["sst"] if m["sst"] else None}
+
+
 def _fit_one(train: DataFrame, test: DataFrame, spec: ModelSpec, target: str, week_num: int, root: str,
              feature_std: dict[str, float]) -> dict:
     tr = train.filter((F.col("week_num") == week_num) & F.col(target).isNotNull())
@@ -119,24 +129,16 @@ def _fit_one(train: DataFrame, test: DataFrame, spec: ModelSpec, target: str, we
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(spec.features), outputCol="features"), spec.estimator(target)])
     row = {"target": target, "week_num": week_num, "model_type": spec.name, "feature_columns": list(spec.features),
            "training_date": datetime.now(timezone.utc).replace(tzinfo=None), "path": model_path(root, target, week_num, spec.name),
-           "parameters": {}, "importances": [], "metrics": {}, "n_train": 0, "n_test": 0}
-    try:
-        model = pipe.fit(tr)
-        model.write().overwrite().save(row["path"])
-        pred = model.transform(te)
-        err = F.col("prediction") - F.col(target)
-        m = pred.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
-                     F.sum(err * err).alias("sse"), (F.var_pop(target) * F.count(F.lit(1))).alias("sst")).first()
-        r2 = None if not m["sst"] else 1 - m["sse"] / m["sst"]
-        row["metrics"] = {"rmse": m["rmse"], "mae": m["mae"], "r2": r2}
-        row["n_test"] = int(m["n"])
-        row["n_train"] = int(tr.count())
-        est = model.stages[-1]
-        row["parameters"] = {p.name: str(v) for p, v in est.extractParamMap().items() if p.name not in ("featuresCol", "labelCol", "predictionCol")}
-        row["importances"] = [{"feature": f, "importance": v} for f, v in _importances(model, spec, feature_std)]
-    except Exception:
-        # A model that cannot be fitted keeps its row with null metrics.
-        row["metrics"] = {"rmse": None, "mae": None, "r2": None}
+           "parameters": {}, "importances": [], "metrics": {"rmse": None, "mae": None, "r2": None}, "n_train": int(tr.count()), "n_test": 0}
+    if not row["n_train"]:  # without training rows there is no model, and the metrics stay null
+        return row
+    model = pipe.fit(tr)
+    model.write().overwrite().save(row["path"])
+    row["metrics"] = errors(model.transform(te), target)
+    row["n_test"] = row["metrics"].pop("n")
+    est = model.stages[-1]
+    row["parameters"] = {p.name: str(v) for p, v in est.extractParamMap().items() if p.name not in ("featuresCol", "labelCol", "predictionCol")}
+    row["importances"] = [{"feature": f, "importance": v} for f, v in _importances(model, spec, feature_std)]
     return row
 
 
@@ -191,16 +193,12 @@ def top_importances(meta: DataFrame, top: int = 15) -> DataFrame:
 _LOADED: dict[tuple[str, datetime], PipelineModel] = {}
 
 
-def load_models(keys: list[tuple[str, datetime]], parallelism: int = 8) -> dict[tuple[str, datetime], PipelineModel | None]:
-    """Load registered pipelines by (path, training time), several at once; a model that cannot be
-    loaded maps to None. Loaded models are kept for the life of the process, keyed so that a
-    retrained model at the same path is loaded afresh."""
+def load_models(keys: list[tuple[str, datetime]], parallelism: int = 8) -> dict[tuple[str, datetime], PipelineModel]:
+    """Load registered pipelines by (path, training time), several at once. Loaded models are kept for
+    the life of the process, keyed so that a retrained model at the same path is loaded afresh."""
     def load(key):
         if key not in _LOADED:
-            try:
-                _LOADED[key] = PipelineModel.load(key[0])
-            except Exception:
-                return key, None
+            _LOADED[key] = PipelineModel.load(key[0])
         return key, _LOADED[key]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -211,7 +209,7 @@ def score(spark: SparkSession, meta: DataFrame, rows: DataFrame, id_cols: list[s
     """Score ``rows`` (id_cols, week_num, features...) with every registered model of their week_num.
 
     Returns (id_cols, week_num, target, model_type, value). A model whose features are missing
-    in a row, or that cannot be loaded, gives null for it. Models are loaded on the driver (their
+    in a row gives null for it. Models are loaded on the driver (their
     number is fixed by targets x horizons x types); scoring runs distributed.
 
     Per horizon and target the models are applied as one chain of transforms over the same rows,
@@ -219,7 +217,7 @@ def score(spark: SparkSession, meta: DataFrame, rows: DataFrame, id_cols: list[s
     branch per (horizon, target) instead of one per model. Missing features are fed
     to the assembler as 0.0 and the prediction is nulled for those rows.
     """
-    entries = meta.select("target", "week_num", "model_type", "feature_columns", "path", "training_date").collect()
+    entries = meta.filter(F.col("n_train") > 0).select("target", "week_num", "model_type", "feature_columns", "path", "training_date").collect()
     loaded = load_models([(e["path"], e["training_date"]) for e in entries])
     out_schema = ", ".join([f"{c} {t}" for c, t in rows.select(*id_cols).dtypes])
     empty = spark.createDataFrame([], f"{out_schema}, week_num int, target string, model_type string, value double")
@@ -242,11 +240,8 @@ def score(spark: SparkSession, meta: DataFrame, rows: DataFrame, id_cols: list[s
             complete = F.lit(True)
             for c in e["feature_columns"]:
                 complete = complete & ok[c]
-            model = loaded.get((e["path"], e["training_date"]))
-            if model is not None:
-                df = model.transform(df).withColumn(col, F.when(complete, F.col("prediction"))).drop("prediction", "features")
-            else:
-                df = df.withColumn(col, F.lit(None).cast("double"))
+            model = loaded[e["path"], e["training_date"]]
+            df = model.transform(df).withColumn(col, F.when(complete, F.col("prediction"))).drop("prediction", "features")
             values.append(F.struct(F.lit(e["target"]).alias("target"), F.lit(e["model_type"]).alias("model_type"),
                                    F.col(col).cast("double").alias("value")))
         long = df.select(*id_cols, "week_num", F.explode(F.array(*values)).alias("_p"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rangewise.config import ERA_CUTOFF
 from rangewise.functions.columns import pct_change, pct_of
+from rangewise.operators.neighbours import distributed_rank
 
 
 def quantiles(c: str | Column, probs: list[float]) -> Column:
@@ -48,22 +49,32 @@ def weekly_range_metrics(windows: DataFrame) -> DataFrame:
 
 
 def column_profile(windows: DataFrame, by: str = "week_num") -> DataFrame:
-    """count, nulls, mean, std, min, quartiles, max of every DOUBLE column per ``by``."""
+    """count, nulls, mean, std, min, quartiles, max of every DOUBLE column per ``by``.
+
+    Quartiles are read off at their ranks, so no task holds all values of a column.
+    """
     cols = [f.name for f in windows.schema.fields if f.dataType.typeName() == "double"]
     long = windows.select(by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols
-    ])).alias("kv")).select(by, "kv.column", "kv.value")
-    q = quantiles("value", [0.25, 0.5, 0.75])
-    return long.groupBy(by, "column").agg(
+    ])).alias("kv")).select(F.struct(by, "kv.column").alias("of"), "kv.value")
+    profile = long.groupBy("of").agg(
         F.count("value").alias("count"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
-    ).select(by, "column", "count", "nulls", "mean", "std", "min",
-             F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    )
+    ranked = distributed_rank(long.filter(F.col("value").isNotNull()), "of", ["value"]).join(profile.select("of", "count"), "of")
+
+    def quartile(share: float) -> Column:
+        at = (F.col("count") - 1) * share + 1
+        low, high = (F.max(F.when(F.col("rank") == side(at), F.col("value"))) for side in (F.floor, F.ceil))
+        return low + (high - low) * F.max(at - F.floor(at))
+
+    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    quartiles = ranked.groupBy("of").agg(*[quartile(q).alias(name) for name, q in shares.items()])
+    return profile.join(quartiles, "of", "left").select("of.*", "count", "nulls", "mean", "std", "min", *shares, "max")
 
 
 def range_percentiles(metrics: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def _features_col(points: DataFrame) -> DataFrame:
     return points.withColumn("features", array_to_vector("vec"))
 
 
-def kmeans_regimes(points: DataFrame, ks: range = range(2, 11), restarts: int = 3, seed: int = 42, parallelism: int = 8):
+def kmeans_regimes(points: DataFrame, ks: range = range(2, 11), restarts: int = 10, seed: int = 42, parallelism: int = 8):
     """k-means per week_num for each k in ``ks`` with ``restarts`` seeds (lowest inertia kept),
     k chosen by the largest silhouette (MLlib's squared-Euclidean silhouette).
 

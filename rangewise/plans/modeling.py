@@ -3,8 +3,11 @@ point-in-time backtest. Each takes ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +21,7 @@ from rangewise.plans.inputs import Inputs
 
 KEYS = ["symbol", "week_num", "mon_date"]
 OHLC = ("open", "high", "low", "close")
+MIN_WINDOW_ROWS = 10
 
 
 def _train(i: Inputs) -> DataFrame:
@@ -34,7 +38,9 @@ def _registry(i: Inputs) -> DataFrame:
     root = models.registry_dir(i.spark, i.data_dir)
     try:
         return i.spark.read.parquet(f"{root}/_metadata")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return _train(i)
 
 
@@ -117,8 +123,8 @@ def _step_name(v: float) -> str:
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ensemble prediction of each instrument's latest row with its first-hour prices moved by
     each of ``PRICE_STEPS`` and its VIX by each of ``VIX_STEPS`` (percent), one row per price step
-    and one ``vix_<step>`` column per VIX step, with the recomputed price-to-VIX ratio of the
-    unchanged-VIX scenario. The 25 scenarios are a fixed array exploded per row."""
+    and per VIX step the prediction (``vix_<step>``) and the recomputed price-to-VIX ratio
+    (``price_to_vix_<step>``). The 25 scenarios are a fixed array exploded per row."""
     i = Inputs(spark, data_dir)
     meta = _registry(i)
     rows = _latest_rows(i)
@@ -133,12 +139,11 @@ def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = scen.select("scen_id", "symbol", "price_pct", "vix_pct", F.col("mon_1h_close").alias("price_level"),
                       F.try_divide("mon_1h_close", "vix_mon_close").alias("price_to_vix"))
     j = ens.join(ctx, on="scen_id")
-    base_ratio = j.filter(F.col("vix_pct") == 0).groupBy("symbol", "week_num", "target", "price_pct").agg(
-        F.first("price_level").alias("price_level"), F.first("price_to_vix").alias("price_to_vix"))
-    wide = j.groupBy("symbol", "week_num", "target", "price_pct").pivot("vix_pct", list(VIX_STEPS)).agg(F.first("ensemble"))
-    wide = wide.withColumnsRenamed({str(v): f"vix_{_step_name(v)}" for v in VIX_STEPS})
-    return wide.join(base_ratio, on=["symbol", "week_num", "target", "price_pct"], how="left").select(
-        "symbol", "week_num", "target", "price_pct", "price_level", "price_to_vix", *[f"vix_{_step_name(v)}" for v in VIX_STEPS])
+    at = {_step_name(v): F.col("vix_pct") == v for v in VIX_STEPS}
+    return j.groupBy("symbol", "week_num", "target", "price_pct").agg(
+        F.max("price_level").alias("price_level"),
+        *[F.max(F.when(here, F.col("ensemble"))).alias(f"vix_{name}") for name, here in at.items()],
+        *[F.max(F.when(here, F.col("price_to_vix"))).alias(f"price_to_vix_{name}") for name, here in at.items()])
 
 
 def sensitivity_analysis(spark: SparkSession, data_dir: str, feature: str = "vix_mon_close",
@@ -148,13 +153,13 @@ def sensitivity_analysis(spark: SparkSession, data_dir: str, feature: str = "vix
     i = Inputs(spark, data_dir)
     meta = _registry(i)
     rows = _latest_rows(i)
-    base = models.ensemble(models.score(spark, meta, rows, ["req_id", "symbol"]), ["req_id", "symbol"]).select(
-        "req_id", "target", F.col("ensemble").alias("base_prediction"))
-    varied = rows.withColumn("set_value", F.explode(F.array(*[F.lit(float(v)) for v in values]))).withColumn(
-        feature, F.col("set_value")).withColumn("var_id", F.concat_ws("|", "req_id", F.col("set_value").cast("string")))
-    ids = ["var_id", "req_id", "symbol", "set_value"]
+    # Without a value the row stays as it is, which gives the base prediction.
+    tried = F.array(F.lit(None).cast("double"), *[F.lit(float(v)) for v in values])
+    varied = rows.withColumn("set_value", F.explode(tried)).withColumn(feature, F.coalesce("set_value", feature))
+    ids = ["req_id", "symbol", "set_value"]
     ens = models.ensemble(models.score(spark, meta, varied, ids), ids)
-    return ens.join(base, on=["req_id", "target"], how="left").select(
+    base = F.max(F.when(F.col("set_value").isNull(), F.col("ensemble"))).over(Window.partitionBy("req_id", "target"))
+    return ens.withColumn("base_prediction", base).filter(F.col("set_value").isNotNull()).select(
         "symbol", "week_num", "target", F.lit(feature).alias("feature"), F.col("set_value").alias("value"),
         F.col("ensemble").alias("prediction"), "base_prediction",
         (F.col("ensemble") - F.col("base_prediction")).alias("change"))
@@ -257,20 +262,12 @@ def cross_era_evaluation(spark: SparkSession, data_dir: str, target: str = "tota
             train = data.filter((F.col("week_num") == wk) & (F.col("era") == train_era) & (F.col("split") == "train"))
             pipe = Pipeline(stages=[VectorAssembler(inputCols=list(models.MONDAY_FEATURES), outputCol="features"),
                                     LinearRegression(labelCol=target, featuresCol="features")])
-            try:
-                model, n_train = pipe.fit(train), train.count()
-            except Exception:
-                model, n_train = None, 0
+            n_train = train.count()
+            model = pipe.fit(train) if n_train else None
             for test_era in ("before", "after"):
                 test = data.filter((F.col("week_num") == wk) & (F.col("era") == test_era) & (F.col("split") == "test"))
-                m = {"n": 0, "rmse": None, "mae": None, "sse": None, "sst": None}
-                if model is not None:
-                    err = F.col("prediction") - F.col(target)
-                    m = model.transform(test).agg(
-                        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
-                        F.sum(err * err).alias("sse"), (F.var_pop(target) * F.count(F.lit(1))).alias("sst")).first().asDict()
-                r2 = 1 - m["sse"] / m["sst"] if m["sst"] else None
-                rows.append((wk, train_era, test_era, int(n_train), int(m["n"] or 0), m["rmse"], m["mae"], r2))
+                m = models.errors(model.transform(test), target) if model else {"n": 0, "rmse": None, "mae": None, "r2": None}
+                rows.append((wk, train_era, test_era, n_train, m["n"], m["rmse"], m["mae"], m["r2"]))
     return spark.createDataFrame(rows, "week_num int, train_era string, test_era string, n_train bigint, n_test bigint, "
                                        "rmse double, mae double, r2 double")
 
@@ -278,10 +275,12 @@ def cross_era_evaluation(spark: SparkSession, data_dir: str, target: str = "tota
 def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_range", length_weeks: int = 26,
                        step_weeks: int = 13, parallelism: int = 8) -> DataFrame:
     """Refit a linear range model on every ``length_weeks`` window of Mondays, stepping
-    ``step_weeks``, per horizon; report the in-window RMSE and R2, the mean Monday VIX and the
-    volatility (sample std of the week-over-week % change of Monday's close) of each window.
+    ``step_weeks``, per horizon; report RMSE and R2 on the latest fifth of the window, which the fit
+    doesn't see, the mean Monday VIX and the volatility (sample std of the week-over-week % change
+    of Monday's close) of each window.
 
-    Windows start at the horizon's first Monday (``stats.assign_windows``).
+    Windows start at the horizon's first Monday (``stats.assign_windows``). Those of fewer than
+    ``MIN_WINDOW_ROWS`` rows or with a single Monday have no RMSE and R2.
     """
     i = Inputs(spark, data_dir)
     checkpoint_dir(spark)
@@ -291,21 +290,22 @@ def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_
     table = table.withColumn("_chg", (F.try_divide("mon_1h_close", F.lag("mon_1h_close").over(w)) - 1) * 100)
     j = stats.assign_windows(table, "mon_date", "week_num", length, step)
     cols = list(dict.fromkeys([*models.MONDAY_FEATURES, target, "vix_mon_close", "_chg"]))
-    data = j.select("week_num", "window", "window_start", *cols).checkpoint()
+    data = j.select("week_num", "window", "window_start", "mon_date", *cols).checkpoint()
     per_window = data.groupBy("week_num", "window", "window_start").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("vix_mon_close").alias("mean_vix"), F.stddev_samp("_chg").alias("volatility"))
-    keys = [(r["week_num"], r["window"]) for r in per_window.select("week_num", "window").collect()]
+        F.count(F.lit(1)).alias("n"), F.avg("vix_mon_close").alias("mean_vix"), F.stddev_samp("_chg").alias("volatility"),
+        F.min("mon_date").alias("first"), F.max("mon_date").alias("last"))
+    keys = per_window.select("week_num", "window", "first", "last", "n").collect()
 
     def fit(key):
-        wk, win = key
+        wk, win, first, last, n = key
+        if n < MIN_WINDOW_ROWS or first == last:
+            return wk, win, None, None
+        held_out = F.col("mon_date") >= F.lit(min(last, first + timedelta(days=math.ceil(0.8 * ((last - first).days + 7)))))
         part = data.filter((F.col("week_num") == wk) & (F.col("window") == win))
         pipe = Pipeline(stages=[VectorAssembler(inputCols=list(models.MONDAY_FEATURES), outputCol="features"),
                                 LinearRegression(labelCol=target, featuresCol="features")])
-        try:
-            summary = pipe.fit(part).stages[-1].summary
-            return wk, win, float(summary.rootMeanSquaredError), float(summary.r2)
-        except Exception:
-            return wk, win, None, None
+        m = models.errors(pipe.fit(part.filter(~held_out)).transform(part.filter(held_out)), target)
+        return wk, win, m["rmse"], m["r2"]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         fits = list(pool.map(fit, keys))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from rangewise.operators import clusters, features, forecasts, neighbours, stats
+from rangewise.operators import clusters, features, forecasts, models, neighbours, stats
 from rangewise.operators.windows import WINDOW_COLUMNS
 
 MONDAY = dt.date(2024, 1, 1)
@@ -64,3 +64,20 @@ def test_payoffs_of_a_five_percent_range(spark):
     rows = spark.createDataFrame([("A", 1, MONDAY, 5.0)], "symbol string, week_num int, mon_date date, total_pct double")
     got = {r["strategy"]: r["mean"] for r in stats.option_payoffs(rows).filter("premium = 2").collect()}
     assert got == {"long": 1.0, "short": -1.0, "condor": 2.0}
+
+
+def test_profile_has_interpolated_quartiles(spark):
+    rows = spark.createDataFrame([(1, 4.0, None), (1, 1.0, None), (1, None, None), (1, 2.0, None), (1, 10.0, None), (2, 7.0, 3.0)], "week_num int, x double, y double")
+    found = {(r["week_num"], r["column"]): r for r in stats.column_profile(rows).collect()}
+    assert set(found) == {(1, "x"), (1, "y"), (2, "x"), (2, "y")}
+    x = found[1, "x"]
+    assert (x["count"], x["nulls"], x["min"], x["p25"], x["p50"], x["p75"], x["max"]) == (4, 1, 1.0, 1.75, 3.0, 5.5, 10.0)
+    assert found[1, "y"]["p50"] is None and found[1, "y"]["nulls"] == 5
+    assert found[2, "x"]["p25"] == found[2, "x"]["p75"] == 7.0
+
+
+def test_errors_of_predictions(spark):
+    rows = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0), (5.0, 4.0)], "y double, prediction double")
+    found = models.errors(rows, "y")
+    assert found["n"] == 3 and found["mae"] == pytest.approx(2 / 3) and found["r2"] == pytest.approx(0.75)
+    assert models.errors(rows.limit(0), "y") == {"n": 0, "rmse": None, "mae": None, "r2": None}
