@@ -3,13 +3,14 @@
 The words of each source are packed into blocks. Every output shard draws how many of its slots
 each source fills (a multinomial draw). The slots of a source are numbered across shards and mapped
 through pseudorandom permutations of its blocks, one for each pass over the source, and the blocks
-are joined by that index. Everything is expressed in DataFrame functions and any run gives the same
-mix for the same seed.
+are joined by that index. The texts of the mix are cut from the documents where its blocks begin and
+end. Everything is expressed in DataFrame functions and any run gives the same mix for the same seed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from rangewise.llm.storage import written
 from rangewise.llm.words import WORD
 
 BLOCK_WORDS = 64
+_SPACE = r"[\x20\x09-\x0D]*+"
+#: The words of a block with all white space around them.
+BLOCK = rf"{_SPACE}(?:[^\x20\x09-\x0D]++{_SPACE}){{1,{BLOCK_WORDS}}}+"
 SHARD_SLOTS = 4096
 SHARDS_PER_TASK = 8
 ROUNDS = 20
@@ -96,23 +100,37 @@ def drawn_blocks(sources: DataFrame, seed: int) -> DataFrame:
     return slots.select("shard", "source", "slot", block.alias("block"))
 
 
-def mix_sources(
+class Mix(NamedTuple):
+    """A mix of sources.
+
+    ``parts`` has a row for each stretch of a document in a block of the mix: ``shard``, ``place`` (a
+    pseudorandom number; the blocks of a shard are in its order), ``at`` (the stretch's first word
+    within the block), ``first`` (the same word within the document), ``words``, ``document`` and
+    ``row``, which is the input row with the stretch as its text.
+
+    ``documents`` has a row for each input row: ``document`` (null without words), ``key``, ``size``,
+    ``source_size`` and ``target``.
+    """
+
+    parts: DataFrame
+    documents: DataFrame
+
+
+def make_mix(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 17,
     key: str = "doc_id", text: str = "text", source: str = "source",
-) -> DataFrame:
-    """How much of each document the mix takes.
+) -> Mix:
+    """Draw the mix and cut its texts from the documents.
 
-    Returns one row per input row: the key, ``size`` (words; a null text has none), ``source_size``,
-    ``target`` (words the mix takes from its source), ``taken`` (words it takes of this document,
-    repeats counted; at most ``most`` rounded up times its size) and ``copies`` (how often it takes
-    the block where the document begins, for mixes of whole documents). A null source is a source
-    of its own. Repeated rows are documents of their own. Other columns are left out.
+    Words are packed into blocks without regard to where documents end. A null source is a source of
+    its own. Repeated rows are documents of their own. ``docs`` is read twice and must not change.
     """
-    size = F.coalesce(F.regexp_count(docs[text], F.lit(WORD)), F.lit(0)).cast("long")
     group = F.pmod(F.xxhash64(docs[key]), F.lit(ORDER_GROUPS))
     # A null source gets a name behind all others, which begin with a smaller character.
     name = F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit(">"))
-    rows = written(docs.select(docs[key].alias("key"), name.alias("source"), size.alias("size"), group.alias("group")))
+    same = [name.alias("source"), group.alias("group"), F.xxhash64(*(docs[c] for c in docs.columns)).alias("content")]
+    size = F.coalesce(F.regexp_count(docs[text], F.lit(WORD)), F.lit(0)).cast("long")
+    rows = written(docs.select(docs[key].alias("key"), size.alias("size"), *same))
     groups = rows.groupBy("source", "group").agg(F.sum("size").alias("words"))
     sizes = groups.groupBy("source").agg(F.sum("words").alias("source_size"))
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
@@ -122,25 +140,62 @@ def mix_sources(
     # Documents of a source follow each other group by group, so no task orders a whole source.
     earlier = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     begins = groups.select("source", "group", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("begin"))
-    within = Window.partitionBy("source", "group").orderBy("key", "size")
-    placed = rows.withColumn("number", F.row_number().over(within)).withColumn(
-        "end", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    within = Window.partitionBy("source", "group").orderBy("key", "size", "content").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("end", F.sum("size").over(within)).join(begins, ["source", "group"])
+    placed = written(placed.select("key", "source", "group", "content", "size", (F.col("begin") + F.col("end") - F.col("size")).alias("start")))
+
+    opening = F.floor(F.col("start") / BLOCK_WORDS)
+    last = F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
+    spans = placed.where("size > 0").withColumn("block", F.explode(F.sequence(opening, last)))
+    begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
+    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    drawn = drawn_blocks(sources.select("source", "blocks", "slots"), seed)
+    drawn = drawn.select("source", "block", "shard", F.xxhash64(F.lit(seed), "source", "slot").alias("place"))
+    span = F.struct(
+        "shard", "place", (begin - F.col("block") * BLOCK_WORDS).alias("at"), (begin - F.col("start")).alias("first"),
+        (end - begin).alias("words"), (F.col("block") - opening + 1).cast("int").alias("n"),
     )
-    placed = placed.join(begins, ["source", "group"])
-    placed = written(placed.select("key", "source", "size", "group", "number", (F.col("begin") + F.col("end") - F.col("size")).alias("start")))
-
-    first, last = F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
-    parts = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
-    overlap = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-    parts = parts.select("source", "group", "number", "block", overlap.alias("words"), (F.col("block") == first).alias("begins"))
-    used = drawn_blocks(sources.select("source", "blocks", "slots"), seed).groupBy("source", "block").agg(F.count("*").alias("times"))
-    taken = (
-        parts.join(used, ["source", "block"])
-        .groupBy("source", "group", "number")
-        .agg(F.sum(F.col("words") * F.col("times")).alias("taken"), F.sum(F.when(F.col("begins"), F.col("times"))).alias("copies"))
+    spans = spans.join(drawn, ["source", "block"]).groupBy("source", "group", "content", "start").agg(F.collect_list(span).alias("spans"))
+
+    # Equal rows have one text here and a place each in the spans.
+    others = F.struct(*(docs[c] for c in docs.columns if c != text))
+    texts = docs.select(*same, others.alias("others"), docs[text].alias("text")).dropDuplicates(["source", "group", "content"])
+    # Words before the text stand for those of earlier documents in its first block.
+    before = F.pmod("start", F.lit(BLOCK_WORDS)).cast("int")
+    pieces = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), before), F.col("text")), F.lit(BLOCK), F.lit(0))
+
+    def cut(pieces: Column) -> Column:
+        piece = lambda s: F.element_at(pieces, s["n"])
+        own = lambda s: F.when(s["n"] == 1, F.substring(piece(s), 2 * before + 1, F.length(piece(s)))).otherwise(piece(s))
+        return F.transform("spans", lambda s: s.withField("text", own(s)))
+
+    # As an element of an array, the pieces are found once for all spans.
+    parts = F.explode(F.element_at(F.transform(F.array(pieces), cut), 1))
+    document = F.struct("source", "start").alias("document")
+    parts = spans.join(texts, ["source", "group", "content"]).select(document, "others", parts.alias("part"))
+    row = F.struct(*((F.col("part.text") if c == text else F.col("others")[c]).alias(c) for c in docs.columns))
+    documents = placed.join(sources.select("source", "source_size", "target"), "source")
+    return Mix(
+        parts.select("part.shard", "part.place", "part.at", "part.first", "part.words", "document", row.alias("row")),
+        documents.select(F.when(F.col("size") > 0, document).alias("document"), "key", "size", "source_size", "target"),
     )
-    result = placed.join(taken, ["source", "group", "number"], "left")
-    return result.join(sources.select("source", "source_size", "target"), "source").select(
+
+
+def mix_sources(
+    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 17,
+    key: str = "doc_id", text: str = "text", source: str = "source",
+) -> DataFrame:
+    """Write the mix and list how much of each document it holds.
+
+    Returns one row per input row: the key, ``size`` (words; a null text has none), ``source_size``,
+    ``target`` (words the mix takes from its source), ``taken`` (words it takes of this document,
+    repeats counted; at most ``most`` rounded up times its size) and ``copies`` (how often it takes
+    the block where the document begins). Other columns are left out.
+    """
+    mix = make_mix(docs, weights, share, most, seed, key, text, source)
+    parts = written(mix.parts, compression="zstd")
+    taken = parts.groupBy("document").agg(F.sum("words").alias("taken"), F.count_if(F.col("first") == 0).alias("copies"))
+    return mix.documents.join(taken, "document", "left").select(
         F.col("key").alias(key), "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies"),
     )

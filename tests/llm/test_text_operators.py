@@ -130,6 +130,26 @@ def test_mix_meets_its_targets(docs, texts, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_holds_the_texts_of_its_blocks(docs, texts):
+    mix = mixing.make_mix(docs, share=1.5)
+    blocks, again = {}, {}
+    for r in mix.parts.collect():
+        text = texts[r["row"]["doc_id"]]
+        assert r["row"]["text"] in text and r["row"]["key"] == "clash"
+        assert WORD.findall(r["row"]["text"]) == WORD.findall(text)[r["first"] : r["first"] + r["words"]]
+        blocks.setdefault((r["shard"], r["place"]), []).append((r["at"], r["words"]))
+        again.setdefault(r["document"], {})[r["first"]] = r["row"]["text"]
+    short = 0
+    for parts in blocks.values():  # the parts of a block follow each other and fill it
+        parts.sort()
+        assert [at for at, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
+        short += sum(n for _, n in parts) != mixing.BLOCK_WORDS
+    assert short <= 2 * 5  # only the last block of each of the five sources
+    whole = {r["document"]: texts[r["key"]] for r in mix.documents.collect() if r["document"]}
+    complete = [k for k, v in again.items() if sum(len(WORD.findall(t)) for t in v.values()) == len(WORD.findall(whole[k]))]
+    assert complete and all("".join(t for _, t in sorted(again[k].items())) == whole[k] for k in complete)
+
+
 def test_shuffle_is_a_permutation(spark):
     for n in (1, 2, 37):
         got = spark.range(n).select(mixing.shuffled(F.col("id"), F.lit(n), F.lit(1)).alias("x")).collect()
