@@ -5,8 +5,8 @@ Every stage takes ``(spark, docs, data_dir)`` and returns the columns of ``docs`
 1. languages: documents without a clear language go
 2. quality: documents that are too short, too repetitive or incompressible go
 3. near duplicates: one document of each group stays
-4. mix: documents are repeated or left out so that the sources meet their target weights
-5. encoding: the remaining texts become sentencepiece ids
+4. mix: blocks of words are drawn so that the sources meet their target weights; each row is a stretch of a document
+5. encoding: the texts of the mix become sentencepiece ids
 
 An empty table passes through all stages. A null text has no language and goes in the first one.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rangewise.llm.language import fit_languages, identify_languages
 from rangewise.llm.minhash import near_duplicates
-from rangewise.llm.mixing import mix_sources
+from rangewise.llm.mixing import make_mix
 from rangewise.llm.pieces import encode_pieces
 from rangewise.llm.quality import measure_quality
 from rangewise.llm.storage import written
@@ -48,14 +48,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that the sources meet their target weights."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = copies.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies.select("doc_id"), "doc_id").select(docs.columns)
+    """The stretches of documents in the blocks of a mix whose sources meet their target weights."""
+    return make_mix(docs).parts.select("row.*").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The sentencepiece ids of every document of the mix."""
+    """The sentencepiece ids of every text of the mix."""
     return encode_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).select("doc_id", "ids")
 
 
