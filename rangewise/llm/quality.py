@@ -2,7 +2,9 @@
 
 The ratio of plain to compressed bytes is taken over the whole text and over chunks of fixed size.
 Both must lie in a band. The ratio of ordinary prose rises with its length, so each length has
-limits of its own.
+limits of its own. Random letters or hex digits compress as well as short prose, but only by their
+few kinds of bytes. In longer texts prose also repeats words and syllables, so its ratio must exceed
+what the byte frequencies alone give.
 """
 
 from __future__ import annotations
@@ -22,10 +24,14 @@ BANDS = (
     (250, 0.0, 2.3), (500, 1.1, 2.5), (1_000, 1.25, 2.7), (2_000, 1.4, 2.9),
     (4_000, 1.45, 3.1), (8_000, 1.45, 3.3), (16_000, 1.45, 3.5), (float("inf"), 1.45, 3.8),
 )
+#: For texts of at least so many bytes, the least ratio as a multiple of what byte frequencies give.
+#: Random letters and digits reach 0.98 up to 4,000 bytes and 1.00 beyond, English prose 1.05 at 3,000 and 1.28 at 16,000.
+GAINS = ((16_000, 1.06), (8_000, 1.03), (4_000, 1.0), (3_000, 0.98))
 CHUNK_BYTES = 2_000
 #: The largest share of a text's chunks that may lie outside the band of their length.
 BAD_CHUNKS = 0.5
 LEVEL = 3
+COUNTED_BYTES = 1 << 20  # at a time, as counting widens each byte to eight
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of the words
@@ -49,6 +55,20 @@ def in_band(ratio: float, size: int) -> bool:
     return low <= ratio <= high
 
 
+def frequency_ratio(content: bytes) -> float:
+    """The ratio of plain bytes to the least size of a code that knows only how often each byte occurs."""
+    data = np.frombuffer(content, np.uint8)
+    counts = sum(np.bincount(data[i : i + COUNTED_BYTES], minlength=256) for i in range(0, len(data), COUNTED_BYTES))
+    share = counts[counts > 0] / len(data)
+    return 8 / max(1e-9, -float(share @ np.log2(share)))
+
+
+def is_noise(ratio: float, content: bytes) -> bool:
+    """Whether a text of some length compresses hardly better than by its byte frequencies."""
+    least = next((gain for size, gain in GAINS if len(content) >= size), None)
+    return least is not None and ratio < least * frequency_ratio(content)
+
+
 def _repeated(batch_words, n_texts: int) -> np.ndarray:
     """Words of each text that lie in a run of three words found more than once in that text."""
     runs, at = windows(batch_words, 3)
@@ -70,7 +90,7 @@ def measure_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     of ``#*$%&|<>``, ``n_dup_lines`` lines with a word that equal an earlier one, ``n_repeat_words``
     words in runs of three that the text holds twice or more. ``base_failed`` marks texts of fewer
     than 50 words or with more than half of them repeated. ``kept`` texts pass that and have their
-    ``ratio`` and at least half of their chunks in band. A null text counts as empty, with ratio 0.
+    ``ratio`` and at least half of their chunks in band, and are no noise. A null text counts as empty, with ratio 0.
     One row per input row; columns other than the key are left out.
     """
     rows = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"))
@@ -96,7 +116,7 @@ def measure_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 outside = sum(not in_band(packed(c), len(c)) for c in chunks) / max(1, len(chunks))
                 ratios.append(ratio)
                 shares.append(outside)
-                kept.append(not bad and in_band(ratio, len(content)) and outside <= BAD_CHUNKS)
+                kept.append(not bad and in_band(ratio, len(content)) and outside <= BAD_CHUNKS and not is_noise(ratio, content))
             values = (
                 n_words, np.diff(inside) - np.diff(tails), [sum(map(t.count, SYMBOLS)) for t in texts],
                 [duplicate_lines(t) for t in texts], repeated, ratios, shares, failed, kept,

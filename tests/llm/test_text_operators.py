@@ -99,6 +99,27 @@ def test_quality_rejects_repetition_and_noise(spark):
     assert not any(r["kept"] for r in quality.measure_quality(rows).collect())
 
 
+def test_quality_tells_random_characters_from_prose(spark):
+    # Noise and clean prose of the same lengths, all made up: clean texts draw common words by rank, as languages do.
+    draw = random.Random(6)
+    spread = lambda letters, low, high: lambda: "".join(draw.choices(letters, k=draw.randint(low, high)))
+    hexadecimal, latin = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
+    kinds = {"letters": spread(latin, 2, 9), "hex": spread(hexadecimal, 8, 8), "hex bytes": spread(hexadecimal, 2, 2), "long hex": spread(hexadecimal, 32, 32)}
+    for name, letters in {"latin": "eeeetttaaooiinnsshrrdlucmfgpwyb", "cyrillic": "оооееаааиинннттссрвлкмдпуяыьгзбчйх"}.items():
+        vocabulary = [spread(letters, 2, 9)() for _ in range(8_000)]
+        ranks = [1 / (i + 3) for i in range(8_000)]
+        kinds[name] = lambda vocabulary=vocabulary, ranks=ranks: draw.choices(vocabulary, ranks)[0]
+    rows = []
+    for size in (3_100, 5_000, 9_000, 17_000, 40_000):
+        for kind, word in kinds.items():
+            text = ""
+            while len(text) < size:
+                text += word() + " "
+            rows.append((f"{kind} {size}", text))
+    got = {r["doc_id"]: r["kept"] for r in quality.measure_quality(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {k for k, kept in got.items() if kept} == {k for k in got if k.split()[0] in ("latin", "cyrillic")}
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     sets = {}
     for i, text in texts.items():
