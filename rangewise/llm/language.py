@@ -40,15 +40,19 @@ def fit_languages(
     """A dictionary for each language of ``labelled``, made of at most ``sample_docs`` of its texts.
 
     The sample is bounded and the same in every run: the texts with the smallest hash of their key.
-    Each one gives an equal share of at most ``dictionary_bytes``. Rows without text or language
-    are passed over; without any row left there are no languages.
+    The texts that a language has in the sample share ``dictionary_bytes`` equally. Each gives a
+    stretch at a place set by the hash, as many texts begin alike. Rows without text or language are
+    passed over; without any row left there are no languages. ``labelled`` is read twice.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "text")
-    share = max(1, dictionary_bytes // sample_docs)
+    usable = labelled.select(labelled[key].alias("key"), labelled[text].alias("text"), labelled[lang].alias("lang"))
+    usable = usable.where("lang is not null and text rlike '[\\\\p{L}]'")
+    share = F.greatest(F.lit(1), F.floor(dictionary_bytes / F.least("texts", F.lit(sample_docs)))).cast("int")
+    begin = F.pmod(F.xxhash64("key", F.lit("begin")), F.greatest(F.length("text") - F.col("share"), F.lit(0)) + 1).cast("int")
     rows = (
-        labelled.select(labelled[key].alias("key"), labelled[text].alias("text"), labelled[lang].alias("lang"))
-        .where("lang is not null and text rlike '[\\\\p{L}]'")
-        .withColumn("text", F.substring("text", 1, share))
+        usable.join(F.broadcast(usable.groupBy("lang").agg(F.count("*").alias("texts"))), "lang")
+        .withColumn("share", share)
+        .select("key", "lang", F.substring("text", begin + 1, F.col("share")).alias("text"))
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= sample_docs)
         .orderBy("lang", "n")

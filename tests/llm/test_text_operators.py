@@ -191,6 +191,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_few_long_texts_fill_the_sample_of_a_language(spark):
+    draw = random.Random(8)
+    header = "the same made up header of every text " * 20
+    body = lambda: " ".join("".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(3_000))
+    docs = spark.createDataFrame([(i, header + body(), "en") for i in range(10)], "doc_id long, text string, lang string")
+    sample = language.fit_languages(docs)["en"]
+    assert 0.95 * language.DICTIONARY_BYTES < len(sample) <= language.DICTIONARY_BYTES and sample.count(b"made up header") < 100
+
+
 def test_likelihoods(docs, texts, empty, tokenizers):
     file, train = f"{tokenizers}/piece_bpe_32k.model", F.crc32(F.col("doc_id").cast("string")) % 10 != 0
     tokens = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for i, t in texts.items()}
