@@ -1,8 +1,8 @@
 """Language of texts by compression: the language whose sample text helps most to compress it.
 
 Each language gives a raw-content dictionary for zstandard. A text is compressed in chunks with
-every dictionary, and the smallest total decides. Where the runner-up is almost as small, the text
-is rejected.
+every dictionary, and the smallest total decides. Where the runner-up is almost as small, measured
+against the size of the text, it is rejected: its language is unknown or it holds several.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ SAMPLE_DOCS = 300
 DICTIONARY_BYTES = 60_000
 CHUNK_CHARS = 4_000
 LEVEL, SHORTEST_MATCH = 6, 4
+#: The least lead over the runner-up, as a share of the compressed size. Most texts in one known language lead by 0.1 and more.
+LEAST_MARGIN = 0.05
 UNKNOWN = "und"
 #: ASCII white space counts as a space; other ASCII characters that aren't letters are left out, as layout is no language.
 _TO_SPACE = bytes(32 if c in b"\t\n\v\f\r" else c for c in range(256))
@@ -83,12 +85,14 @@ def _compressors(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompresso
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: dict[str, bytes], least_score: float = 0.6, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, dictionaries: dict[str, bytes], least_score: float = 0.6, key: str = "doc_id", text: str = "text",
+    least_margin: float = LEAST_MARGIN,
 ) -> DataFrame:
     """The language of every whole text: the key, ``lang_pred``, ``score`` and ``accepted``.
 
     ``score`` weighs each language by two to the power of minus the bytes that it needs beyond the
-    smallest, so 0.5 is a tie of two. Texts below ``least_score`` aren't accepted. A null text, one
+    smallest, so 0.5 is a tie of two. Texts below ``least_score`` aren't accepted, nor those where the
+    runner-up needs less than ``least_margin`` more, as a share of the smallest size. A null text, one
     without a letter, or any text when there are no languages, gives ``und``, score 0, not accepted.
     Equal sizes go to the first language by name. Repeated rows are judged alike.
     """
@@ -100,20 +104,22 @@ def identify_languages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(shared.value)
         for batch in slices(batches, "text"):
-            found, scores = [], []
+            found, scores, clear = [], [], []
             for content in batch.column("text").to_pylist():
                 content = content or ""
                 if not compressors or not any(map(str.isalpha, content)):
                     found.append(UNKNOWN)
                     scores.append(0.0)
+                    clear.append(False)
                     continue
                 chunks = [_letters(content[i : i + CHUNK_CHARS]) for i in range(0, len(content), CHUNK_CHARS)]
                 sizes = np.array([sum(len(c.compress(x)) for x in chunks) for c in compressors])
                 weights = 0.5 ** (sizes - sizes.min()).clip(max=1000.0)
                 found.append(names[int(sizes.argmin())])
                 scores.append(float(1 / weights.sum()))
+                clear.append(len(sizes) == 1 or np.partition(sizes, 1)[1] >= (1 + least_margin) * sizes.min())
             score = pa.array(scores, pa.float64())
-            accepted = pa.array([n != UNKNOWN and s >= least_score for n, s in zip(found, scores)], pa.bool_())
+            accepted = pa.array([bool(c and s >= least_score) for c, s in zip(clear, scores)], pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array(found, pa.string()), score, accepted], names=["key", "lang_pred", "score", "accepted"]
             )

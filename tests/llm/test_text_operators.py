@@ -200,6 +200,20 @@ def test_few_long_texts_fill_the_sample_of_a_language(spark):
     assert 0.95 * language.DICTIONARY_BYTES < len(sample) <= language.DICTIONARY_BYTES and sample.count(b"made up header") < 100
 
 
+def test_long_texts_in_no_single_known_language_are_rejected(spark):
+    # Made-up words from the usual endings of each language; the last one isn't learned.
+    parts = {
+        "en": "the and ing tion of with th er ed ly that was".split(), "de": "der die und ung sch keit mit ein ich heit ver auf".split(),
+        "fi": "ja on ssa lla kin tta nen oli ksi mme yys hän".split(),
+    }
+    draw = random.Random(9)
+    write = lambda k, n: " ".join("".join(draw.choices(parts[k], k=draw.randint(1, 3))) for _ in range(n))
+    known = language.fit_languages(spark.createDataFrame([(i, write(k, 60), k) for i in range(100) for k in ("en", "de")], "doc_id long, text string, lang string"))
+    rows = [("en", write("en", 4_000)), ("de", write("de", 4_000)), ("unknown", write("fi", 4_000)), ("mixed", write("en", 2_400) + " " + write("de", 2_000))]
+    got = language.identify_languages(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()
+    assert {r["doc_id"]: r["accepted"] for r in got} == {"en": True, "de": True, "unknown": False, "mixed": False}
+
+
 def test_likelihoods(docs, texts, empty, tokenizers):
     file, train = f"{tokenizers}/piece_bpe_32k.model", F.crc32(F.col("doc_id").cast("string")) % 10 != 0
     tokens = {i: [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for i, t in texts.items()}
