@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangewise.llm.byte_pairs import encode_byte_pairs
 from rangewise.llm.language import fit_languages, identify_languages
 from rangewise.llm.lattice import score_texts
 from rangewise.llm.minhash import near_duplicates
@@ -99,3 +100,10 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of each document before and after its addresses, keys and long numbers are masked."""
     return count_edited_tokens(masking_edits(_table(spark, data_dir, "documents")), _file(tokenizers, "byte_bpe_50k.tiktoken"))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Number of byte-level BPE ids of each document, with digests of the packed ids and of their decoding."""
+    encoded = encode_byte_pairs(_table(spark, data_dir, "documents"), _file(tokenizers, "byte_bpe_50k.json"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
