@@ -65,14 +65,14 @@ def anomaly_contrast(rows: DataFrame, flags: DataFrame, features: list[str]) ->
     return g.withColumn("diff_pct", F.when(F.col("mean_other") != 0, pct_change("mean_flagged", "mean_other")))
 
 
-def regime_signals(labelled: DataFrame, split: DataFrame, flags: DataFrame, label: str = "bin") -> DataFrame:
-    """Buy, Sell or Hold per cluster from the mean next return of its training rows; caution on outliers."""
+def regime_signals(labelled: DataFrame, split: DataFrame, flags: DataFrame | None = None, label: str = "bin") -> DataFrame:
+    """Buy, Sell or Hold per cluster from the mean next return of its training rows; caution on flagged outliers."""
     train = labelled.join(split.filter(F.col("split") == "train").select(*KEYS), on=KEYS)
     means = train.groupBy(label).agg(F.avg("next_ret").alias("_m"))
     sig = F.when(F.col("_m") > 0, "Buy").when(F.col("_m") < 0, "Sell").otherwise("Hold")
     signals = means.select(F.col(label).alias("_lab"), sig.alias("signal"))
     j = labelled.join(signals, labelled[label].eqNullSafe(signals["_lab"]), "left").drop("_lab")
-    j = j.join(flags.select(*KEYS, "flag"), on=KEYS, how="left")
+    j = j.withColumn("flag", F.lit(1)) if flags is None else j.join(flags.select(*KEYS, "flag"), on=KEYS, how="left")
     return j.select("symbol", "mon_date", label, F.coalesce("signal", F.lit("Hold")).alias("signal"),
                     F.coalesce(F.col("flag") == -1, F.lit(False)).alias("caution"), "next_ret")
 

@@ -9,7 +9,6 @@ metrics, parameters, importances). Only model parameters and per-model metrics r
 
 from __future__ import annotations
 
-import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 
 from rangewise.config import checkpoint_dir
 from rangewise.operators.features import ROLLING_SIZES
+from rangewise.sources.tables import input_version, write_table
 
 TARGETS = [
     "total_range", "n_week_high", "n_week_low", "mon_close_minus_exp_close",
@@ -89,9 +89,7 @@ def registry_dir(spark: SparkSession, data_dir: str) -> str:
 
     Its name follows the paths, sizes and times of the files, so changed bars get models of their own."""
     base = spark.conf.get("rangewise.registry.dir", None) or f"{checkpoint_dir(spark)}/rangewise-registry"
-    files = spark.read.format("binaryFile").load([f"{data_dir}/{t}.parquet" for t in ("price_bars", "vol_bars", "instruments")])
-    version = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
-    return f"{base}/{hashlib.sha1(f'{data_dir} {version}'.encode()).hexdigest()[:12]}"
+    return f"{base}/{input_version(spark, data_dir)}"
 
 
 def model_path(root: str, target: str, week_num: int, model_type: str) -> str:
@@ -148,7 +146,9 @@ def train_models(spark: SparkSession, table: DataFrame, split: DataFrame, root:
     """Fit every (target, week_num, model_type), save models and metadata, return the metadata."""
     checkpoint_dir(spark)
     keys = ["symbol", "week_num", "mon_date"]
-    data = table.join(split.select(*keys, "split"), on=keys).select(*keys, "split", *MONDAY_FEATURES, *targets).checkpoint()
+    data = table.join(split.select(*keys, "split"), on=keys).select(*keys, "split", *MONDAY_FEATURES, *targets)
+    # In a folder for each horizon, so that a fit reads only its own rows.
+    data = spark.read.schema(data.schema).parquet(write_table(data, f"{root}/_training", ["week_num"]))
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
     std_row = train.agg(*[F.stddev_pop(c).alias(c) for c in MONDAY_FEATURES]).first()

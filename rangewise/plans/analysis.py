@@ -72,7 +72,7 @@ def range_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between every pair of window features and targets."""
     i = Inputs(spark, data_dir)
-    feats = features.rolling_features(i.windows)
+    feats = i.features
     names = dict.fromkeys([*features.FEATURE_OUTPUT, *WINDOW_COLUMNS])
     cols = [c for c in names if feats.schema[c].dataType.typeName() == "double"]
     return stats.correlation_matrix(feats, cols)

@@ -13,13 +13,17 @@ from rangewise.plans.inputs import Inputs
 
 
 def ingest_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, deduplicated price bars in exchange wall time (latest delivery wins)."""
-    return Inputs(spark, data_dir).price
+    """Clean, deduplicated price bars in exchange wall time (latest delivery wins); the rejected rows are written beside them."""
+    i = Inputs(spark, data_dir)
+    i.rejected_price
+    return i.price
 
 
 def ingest_vol_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, deduplicated VIX bars in exchange wall time."""
-    return Inputs(spark, data_dir).vix
+    """Clean, deduplicated VIX bars in exchange wall time; the rejected rows are written beside them."""
+    i = Inputs(spark, data_dir)
+    i.rejected_vix
+    return i.vix
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

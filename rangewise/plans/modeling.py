@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangewise.config import ERA_CUTOFF, checkpoint_dir
-from rangewise.operators import asof, classifiers, clusters, features, models, stats
+from rangewise.operators import asof, classifiers, clusters, features, ledger, models, stats, targets
 from rangewise.operators.daily import day_summary, vix_by_symbol
 from rangewise.plans.inputs import Inputs
+from rangewise.sources.tables import write_table
 
 KEYS = ["symbol", "week_num", "mon_date"]
 OHLC = ("open", "high", "low", "close")
@@ -28,7 +29,7 @@ def _train(i: Inputs) -> DataFrame:
     # The feature table is materialised once: the split and every fit read the checkpoint, which
     # also keeps the optimiser from re-deriving constraints over the whole window plan per fit.
     checkpoint_dir(i.spark)
-    table = features.rolling_features(i.windows).checkpoint()
+    table = i.features
     split = clusters.holdout_split(table)
     return models.train_models(i.spark, table, split, models.registry_dir(i.spark, i.data_dir))
 
@@ -199,9 +200,8 @@ def predict_manual(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("valid"), F.col("ensemble")).alias("ensemble"))
 
 
-def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay registered models on requested dates with point-in-time features and score them."""
-    i = Inputs(spark, data_dir)
+def _backtest(i: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The requested tests with their point-in-time features, and each model's prediction for them."""
     meta = _registry(i)
     dates = i.table("backtest_dates")
     feats = asof.first_hour_features(dates, i.price, i.vix, i.instruments)
@@ -212,7 +212,15 @@ def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(f"price_{c}").alias(f"mon_1h_{c}") for c in OHLC], *[F.col(f"vix_{c}").alias(f"vix_mon_{c}") for c in OHLC],
         (F.col("price_high") - F.col("price_low")).alias("mon_1h_range"))
     rows = rows.join(_rolling_asof(i, rows, "test_id", "feature_date"), on=["test_id", "week_num"], how="left").checkpoint()
-    ens = models.ensemble(models.score(spark, meta, rows, ["test_id"]), ["test_id"], rule="mean")
+    return base, models.score(i.spark, meta, rows, ["test_id"])
+
+
+def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay registered models on requested dates with point-in-time features and score them."""
+    i = Inputs(spark, data_dir)
+    dates = i.table("backtest_dates")
+    base, predictions = _backtest(i)
+    ens = models.ensemble(predictions, ["test_id"], rule="mean")
     wide = ens.groupBy("test_id").agg(
         F.max(F.when(F.col("target") == "n_week_high", F.col("ensemble"))).alias("pred_n_week_high"),
         F.max(F.when(F.col("target") == "n_week_low", F.col("ensemble"))).alias("pred_n_week_low"),
@@ -234,6 +242,33 @@ def backtest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         "consecutive_failures", F.coalesce(F.col("consecutive_failures") >= 3, F.lit(False)).alias("failure_alert"))
 
 
+def ledger_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the models' predicted high and low held in each requested backtest, with running scores.
+
+    The scored ledger and its summary are written beside the registered models.
+    """
+    i = Inputs(spark, data_dir)
+    dates = i.table("backtest_dates").select("test_id", "symbol", F.col("week_num").cast("int").alias("week_num"), "test_date")
+    _, predictions = _backtest(i)
+    texts = lambda target: F.collect_list(F.when(F.col("target") == target, F.format_string("[%s]", F.col("value").cast("string"))))
+    predicted = predictions.groupBy("test_id").agg(texts("n_week_high").alias("high_predictions"), texts("n_week_low").alias("low_predictions"))
+    actual = asof.forward_actuals(i.table("backtest_dates"), i.price).select("test_id", "actual_high", "actual_low", "actual_close")
+    scored = ledger.score_ledger(dates.join(predicted, "test_id", "left").join(actual, "test_id", "left"))
+    root = models.registry_dir(spark, data_dir)
+    scored = spark.read.schema(scored.schema).parquet(write_table(scored, f"{root}/_ledger"))
+    write_table(ledger.ledger_summary(scored), f"{root}/_ledger_summary")
+    return scored
+
+
+def price_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted high, low, expected close and direction of each instrument's latest Monday, per horizon."""
+    i = Inputs(spark, data_dir)
+    checkpoint_dir(spark)
+    rows = targets.target_rows(i.windows, stats.weekly_range_metrics(i.windows), features.range_labels(i.windows))
+    found = targets.price_targets(rows, f"{models.registry_dir(spark, data_dir)}/price_targets")
+    return found.select("symbol", "week_num", "mon_date", "c", "up_pct", "down_pct", "p_up", "high", "low", "expected_close", "direction")
+
+
 def write_backtest_ledger(spark: SparkSession, data_dir: str, out_path: str) -> str:
     """Write the flattened ledger as CSV with dates as yyyy-MM-dd."""
     led = backtest_ledger(spark, data_dir).withColumn("test_date", F.date_format("test_date", "yyyy-MM-dd"))
@@ -249,7 +284,7 @@ def cross_era_evaluation(spark: SparkSession, data_dir: str, target: str = "tota
     i = Inputs(spark, data_dir)
     checkpoint_dir(spark)
     era = F.when(F.col("mon_date") < F.lit(ERA_CUTOFF).cast("date"), "before").otherwise("after")
-    table = features.rolling_features(i.windows).withColumn("era", era).select(*KEYS, "era", *models.MONDAY_FEATURES, target).filter(
+    table = i.features.withColumn("era", era).select(*KEYS, "era", *models.MONDAY_FEATURES, target).filter(
         F.col(target).isNotNull()).checkpoint()
     splits = None
     for name in ("before", "after"):
@@ -285,7 +320,7 @@ def rolling_evaluation(spark: SparkSession, data_dir: str, target: str = "total_
     i = Inputs(spark, data_dir)
     checkpoint_dir(spark)
     step, length = step_weeks * 7, length_weeks * 7
-    table = features.rolling_features(i.windows).filter(F.col(target).isNotNull())
+    table = i.features.filter(F.col(target).isNotNull())
     w = Window.partitionBy("symbol", "week_num").orderBy("mon_date")
     table = table.withColumn("_chg", (F.try_divide("mon_1h_close", F.lag("mon_1h_close").over(w)) - 1) * 100)
     j = stats.assign_windows(table, "mon_date", "week_num", length, step)
@@ -322,6 +357,6 @@ def soft_vote_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     checkpoint_dir(spark)
     labels = features.range_labels(i.windows).select(*KEYS, "up_close", "wide")
-    table = features.rolling_features(i.windows).select(*KEYS, *models.MONDAY_FEATURES).join(labels, on=KEYS, how="left")
+    table = i.features.select(*KEYS, *models.MONDAY_FEATURES).join(labels, on=KEYS, how="left")
     rows = _latest_rows(i).select("symbol", "feature_date", "week_num", *models.MONDAY_FEATURES)
     return classifiers.soft_vote(spark, table, rows, ["symbol", "feature_date"], models.MONDAY_FEATURES)

@@ -19,7 +19,7 @@ def _pca_points(i: Inputs) -> tuple[DataFrame, list[str]]:
     """Window features joined to momentum features, complete rows, z-scored per horizon."""
     checkpoint_dir(i.spark)
     cols = WINDOW_FEATURES + MOMENTUM
-    wf = features.rolling_features(i.windows).select(*features.FEATURE_OUTPUT)
+    wf = i.features.select(*features.FEATURE_OUTPUT)
     mom = features.momentum_features(i.windows)
     table = wf.join(mom, on=KEYS, how="inner").dropna(subset=cols)
     return neighbours.zscore(table, cols, "week_num").select(*KEYS, "vec").checkpoint(), cols
@@ -46,7 +46,7 @@ def write_pca_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
 def _points(i: Inputs) -> DataFrame:
     """Window-feature rows with the N = 5 features z-scored per horizon (population std)."""
     checkpoint_dir(i.spark)
-    table = features.rolling_features(i.windows).select(*KEYS, *features.N5_FEATURES)
+    table = i.features.select(*KEYS, *features.N5_FEATURES)
     return neighbours.zscore(table, features.N5_FEATURES, "week_num").select(*KEYS, "vec")
 
 
@@ -77,7 +77,7 @@ def direction_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     up-close and wide-range labels, trained on the earlier 80% of Mondays."""
     i = Inputs(spark, data_dir)
     checkpoint_dir(spark)
-    table = features.rolling_features(i.windows).checkpoint()
+    table = i.features
     split = clusters.holdout_split(table)
     labels = features.range_labels(i.windows).select(*KEYS, "up_close", "wide")
     data = table.select(*KEYS, *models.MONDAY_FEATURES).join(split, on=KEYS).join(labels, on=KEYS, how="left")

@@ -1,5 +1,5 @@
 """Raw hourly bars: parse delivered times into exchange wall time, reject unusable rows,
-keep the latest delivery of each bar, and write clean and quarantine tables.
+and keep the latest delivery of each bar.
 
 Delivered times come in three forms:
 
@@ -12,11 +12,10 @@ Anything else (empty, junk, impossible dates, a ``Z`` row whose instrument is un
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangewise.functions.columns import nan_to_null
-from rangewise.sources.tables import read_table
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
@@ -64,18 +63,20 @@ def label_bars(raw: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
     ``offsets`` maps ``key`` to ``utc_offset``; it has one row per instrument and stays small, so
     Spark broadcasts it when its measured size allows and falls back to a shuffle join otherwise.
     """
-    joined = raw.join(offsets, on=key, how="left")
-    prices = {c: nan_to_null(c) for c in PRICE_COLUMNS}
-    if "volume" in raw.columns:
-        prices["volume"] = nan_to_null("volume")
-    parsed = joined.withColumns(prices).withColumn("ts", wall_time(F.col("datetime"), F.col("utc_offset")))
+    parsed = raw.join(offsets, on=key, how="left").withColumn("ts", wall_time(F.col("datetime"), F.col("utc_offset")))
     any_null = F.lit(False)
     for c in PRICE_COLUMNS:
-        any_null = any_null | F.col(c).isNull()
+        any_null = any_null | nan_to_null(c).isNull()
     reason = F.when(F.col("ts").isNull(), F.lit(REASON_TIME)).when(any_null, F.lit(REASON_PRICE))
     return parsed.withColumn("reject_reason", reason).drop("utc_offset")
 
 
+def usable_bars(labelled: DataFrame) -> DataFrame:
+    """The rows that are not rejected, with a null for a volume that is no number."""
+    usable = labelled.filter(F.col("reject_reason").isNull())
+    return usable.withColumn("volume", nan_to_null("volume")) if "volume" in usable.columns else usable
+
+
 def latest_delivery(usable: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Keep one row per (key, ts): the one with the latest ``received_at``.
 
@@ -112,13 +113,13 @@ VOL_OUTPUT = ["vol_symbol", "ts", "open", "high", "low", "close", "received_at"]
 def clean_price_bars(price_bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per (symbol, ts) of usable price bars; the latest delivery wins."""
     labelled = label_bars(price_bars, price_offsets(instruments), "symbol")
-    return latest_delivery(labelled.filter(F.col("reject_reason").isNull()), "symbol", PRICE_OUTPUT)
+    return latest_delivery(usable_bars(labelled), "symbol", PRICE_OUTPUT)
 
 
 def clean_vol_bars(vol_bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One row per (vol_symbol, ts) of usable VIX bars, by the rules of the price bars."""
     labelled = label_bars(vol_bars, vol_offsets(instruments), "vol_symbol")
-    return latest_delivery(labelled.filter(F.col("reject_reason").isNull()), "vol_symbol", VOL_OUTPUT)
+    return latest_delivery(usable_bars(labelled), "vol_symbol", VOL_OUTPUT)
 
 
 def quarantine(raw: DataFrame, instruments: DataFrame, key: str = "symbol") -> DataFrame:
@@ -128,29 +129,3 @@ def quarantine(raw: DataFrame, instruments: DataFrame, key: str = "symbol") -> D
     return labelled.filter(F.col("reject_reason").isNotNull()).select(
         *[c for c in raw.columns], "reject_reason"
     )
-
-
-def load_clean_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_price_bars(read_table(spark, data_dir, "price_bars"), read_table(spark, data_dir, "instruments"))
-
-
-def load_clean_vol_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_vol_bars(read_table(spark, data_dir, "vol_bars"), read_table(spark, data_dir, "instruments"))
-
-
-def ingest_bars(spark: SparkSession, data_dir: str, out_dir: str, kind: str = "price") -> dict[str, str]:
-    """Write the clean table (partitioned by instrument) and the quarantine under ``out_dir``.
-
-    Reruns overwrite both outputs, so nothing is ever appended twice.
-    """
-    instruments = read_table(spark, data_dir, "instruments")
-    if kind == "price":
-        raw = read_table(spark, data_dir, "price_bars")
-        clean, key = clean_price_bars(raw, instruments), "symbol"
-    else:
-        raw = read_table(spark, data_dir, "vol_bars")
-        clean, key = clean_vol_bars(raw, instruments), "vol_symbol"
-    paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
-    clean.write.mode("overwrite").partitionBy(key).parquet(paths["clean"])
-    quarantine(raw, instruments, key).write.mode("overwrite").parquet(paths["quarantine"])
-    return paths

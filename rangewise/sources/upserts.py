@@ -1,6 +1,6 @@
-"""Tables that a stream updates: a later version of a row replaces the earlier one.
+"""Tables that are updated batch by batch: a later version of a row replaces the earlier one.
 
-Every micro-batch is a folder of its own, named by its number, and readers keep the newest version
+Every batch is a folder of its own, named by its number, and readers keep the newest version
 of each row. A batch that is repeated after a failure replaces its folder, so its rows count once,
 and nothing that was written before is ever changed. To bound what a reader has to merge, every
 ``fold_every``-th batch holds the whole table as it stands then, and readers begin there.

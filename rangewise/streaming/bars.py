@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rangewise.config import DEFAULT_HOURS, MarketHours
 from rangewise.operators.daily import day_summary, first_hour_condition, vix_by_symbol
-from rangewise.sources.bars import PRICE_OUTPUT, VOL_OUTPUT, label_bars, price_offsets, vol_offsets
-from rangewise.streaming.upserts import UpsertTable
+from rangewise.sources.bars import PRICE_OUTPUT, VOL_OUTPUT, label_bars, price_offsets, usable_bars, vol_offsets
+from rangewise.sources.upserts import UpsertTable
 
 OHLC = ("open", "high", "low", "close")
 VALUES = "open double, high double, low double, close double"
@@ -61,7 +61,7 @@ def ingest_price_stream(
 
     def step(delivered: DataFrame, batch: int) -> None:
         labelled = label_bars(delivered, price_offsets(instruments), "symbol").persist()
-        clean.upsert(labelled.where("reject_reason is null").select(*PRICE_OUTPUT), batch)
+        clean.upsert(usable_bars(labelled).select(*PRICE_OUTPUT), batch)
         rejected = labelled.where("reject_reason is not null").select(*delivered.columns, "reject_reason")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch}")
         labelled.unpersist()
@@ -97,8 +97,8 @@ def first_hour_stream(
         usable = {}
         for table, key, offsets, columns in ((price, "symbol", price_offsets, PRICE_OUTPUT), (vix, "vol_symbol", vol_offsets, VOL_OUTPUT)):
             rows = delivered.where(F.col(key).isNotNull())
-            labelled = label_bars(rows, offsets(instruments), key).where("reject_reason is null")
-            table.upsert(labelled.where(first_hour_condition(hours)).select(*columns), batch)
+            bars = usable_bars(label_bars(rows, offsets(instruments), key))
+            table.upsert(bars.where(first_hour_condition(hours)).select(*columns), batch)
             usable[key] = table.changes(batch - 1).where(F.col("batch") == batch).select(key, F.to_date("ts").alias("trade_date")).distinct()
         delivered.unpersist()
         touched = usable["symbol"].unionByName(vix_by_symbol(usable["vol_symbol"], instruments)).distinct()

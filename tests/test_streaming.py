@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rangewise.plans.inputs import Inputs
 from rangewise.streaming import bars
-from rangewise.streaming.upserts import UpsertTable
+from rangewise.sources.upserts import UpsertTable
 
 
 def deliver(table, folder, n, parts=4):
