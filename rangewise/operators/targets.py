@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -29,7 +30,7 @@ def target_rows(windows: DataFrame, metrics: DataFrame, labels: DataFrame) -> Da
     return rows.join(metrics.select(*KEYS, *TARGETS.values()), KEYS, "left").join(labels.select(*KEYS, F.col("up_close").cast("double").alias("up")), KEYS, "left")
 
 
-def price_targets(rows: DataFrame, save_to: str) -> DataFrame:
+def price_targets(rows: DataFrame, save_to: str, parallelism: int = 12) -> DataFrame:
     """Predicted high, low, expected close and direction of the latest rows.
 
     Per horizon, boosted trees learn the upside and downside in percent and a logistic regression
@@ -39,21 +40,28 @@ def price_targets(rows: DataFrame, save_to: str) -> DataFrame:
     """
     features = [f for f in BASIC_FEATURES if f != "mon_1h_close"]
     rows = rows.checkpoint()
-    training = rows.where("not latest and exp_close is not null and vix_mon_close is not null").dropna(subset=[*features, *TARGETS.values(), "up"])
+    training = rows.where("not latest and exp_close is not null and vix_mon_close is not null").dropna(subset=[*features, *TARGETS.values(), "up"]).checkpoint()
     sides = {r["week_num"]: r["n"] for r in training.groupBy("week_num").agg(F.count_distinct("up").alias("n")).collect()}
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    learners = {name: GBTRegressor(labelCol=label, predictionCol=name, maxIter=100, stepSize=0.05, maxDepth=3, seed=42) for name, label in TARGETS.items()}
+    learners["p_up"] = LogisticRegression(labelCol="up", probabilityCol="p_up", predictionCol="side", rawPredictionCol="margin")
+
+    def fit(job: tuple[int, str]) -> PipelineModel:
+        week, name = job
+        model = Pipeline(stages=[assembler, learners[name]]).fit(training.where(F.col("week_num") == week))
+        model.write().overwrite().save(f"{save_to}/week_num={week}/{name}")
+        return model
+
+    jobs = [(week, name) for week, n in sorted(sides.items()) if n == 2 for name in learners]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:  # boosting runs many short jobs, which share the cluster
+        fitted = dict(zip(jobs, pool.map(fit, jobs)))
     predicted = []
     for week in sorted(r[0] for r in rows.select("week_num").distinct().collect()):
         latest = rows.where(F.col("latest") & (F.col("week_num") == week))
         known = latest.dropna(subset=features).select(*KEYS, *features)
-        if sides.get(week, 0) == 2:
-            own = training.where(F.col("week_num") == week)
-            assembler = VectorAssembler(inputCols=features, outputCol="features")
-            learners = {name: GBTRegressor(labelCol=label, predictionCol=name, maxIter=100, stepSize=0.05, maxDepth=3, seed=42) for name, label in TARGETS.items()}
-            learners["p_up"] = LogisticRegression(labelCol="up", probabilityCol="p_up", predictionCol="side", rawPredictionCol="margin")
-            for name, learner in learners.items():
-                model = Pipeline(stages=[assembler, learner]).fit(own)
-                model.write().overwrite().save(f"{save_to}/week_num={week}/{name}")
-                known = model.transform(known).drop("features", "side", "margin")
+        if (week, "p_up") in fitted:
+            for name in learners:
+                known = fitted[week, name].transform(known).drop("features", "side", "margin")
             known = known.withColumn("p_up", vector_to_array("p_up")[1])
         else:
             known = known.withColumns({name: F.lit(None).cast("double") for name in (*TARGETS, "p_up")})

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,20 +100,25 @@ def cross_validate_labels(rows: DataFrame, features: list[str], labels: list[str
     )
 
 
-def cross_validate_estimator(rows: DataFrame, estimator: Estimator, name: str, features: list[str], target: str) -> DataFrame:
+def cross_validate_estimator(rows: DataFrame, estimator: Estimator, name: str, features: list[str], target: str, parallelism: int = 8) -> DataFrame:
     """R2 per horizon and fold of an MLlib regressor that reads ``features`` and ``target`` and predicts ``prediction``."""
     data = VectorAssembler(inputCols=features, outputCol="features").transform(rows.dropna(subset=[*features, target]))
     data = data.select("week_num", "fold", "features", target).checkpoint()
-    scores = []
-    for week, fold in sorted(tuple(r) for r in data.select("week_num", "fold").distinct().collect()):
+
+    def score(part: tuple[int, int]) -> tuple | None:
+        week, fold = part
         own = data.where(F.col("week_num") == week)
         training = own.where(F.col("fold") != fold)
         if training.isEmpty():
-            continue
-        predicted = Pipeline(stages=[estimator]).fit(training).transform(own.where(F.col("fold") == fold))
+            return None
+        predicted = estimator.fit(training).transform(own.where(F.col("fold") == fold))
         error = F.col("prediction") - F.col(target)
         sums = predicted.agg(F.sum(error * error).alias("error"), (F.var_pop(target) * F.count(F.lit(1))).alias("spread")).first()
-        scores.append((week, target, name, "r2", fold, 1 - sums["error"] / sums["spread"] if sums["spread"] else None))
+        return week, target, name, "r2", fold, 1 - sums["error"] / sums["spread"] if sums["spread"] else None
+
+    parts = [tuple(r) for r in data.select("week_num", "fold").distinct().collect()]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = [found for found in pool.map(score, sorted(parts)) if found]
     return rows.sparkSession.createDataFrame(scores, SCORES)
 
 
