@@ -19,13 +19,13 @@ def forecast_bands(grid: DataFrame, spot: DataFrame, inputs: DataFrame, divisor:
 
     The forecast of the log price is that of the last close; sigma is the sample deviation of the
     hourly returns (in percent) over the last ``RECENT_HOURS`` hours that have one. An instrument
-    with fewer than two such hours has null bounds.
+    with fewer than two such hours has null bounds; one whose last close isn't positive has null values.
     """
     newest = Window.partitionBy("symbol").orderBy(F.desc("hour"))
     recent = inputs.filter(F.col("ret_pct").isNotNull()).withColumn("_n", F.row_number().over(newest)).filter(F.col("_n") <= RECENT_HOURS)
     sigma = recent.groupBy("symbol").agg(F.stddev_samp("ret_pct").alias("sigma"))
     mean, half = F.ln("spot"), F.lit(Z95) * F.col("sigma") / F.lit(divisor) / 100
-    return grid.select("symbol", "ts").join(spot.filter("spot > 0"), on="symbol").join(sigma, on="symbol", how="left").select(
+    return grid.select("symbol", "ts").join(spot, on="symbol").join(sigma, on="symbol", how="left").select(
         "symbol", "ts", F.exp(mean).alias("yhat"), F.exp(mean - half).alias("lower"), F.exp(mean + half).alias("upper"))
 
 

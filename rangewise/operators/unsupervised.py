@@ -99,17 +99,15 @@ def kmeans_regimes(points: DataFrame, ks: range = range(2, 11), restarts: int =
     """
     spark = points.sparkSession
     data = _features_col(points).select(*KEYS, "features").checkpoint()
-    weeks = sorted(r[0] for r in data.select("week_num").distinct().collect())
+    sizes = {r["week_num"]: r["count"] for r in data.groupBy("week_num").count().collect()}
+    weeks = sorted(sizes)
 
     def fit(job):
         wk, k = job
         part = data.filter(F.col("week_num") == wk)
         best = None
-        for r in range(restarts):
-            try:
-                m = KMeans(k=k, seed=seed + r, maxIter=50, featuresCol="features", predictionCol="cluster").fit(part)
-            except Exception:
-                continue
+        for r in range(restarts if sizes[wk] > k else 0):  # fewer points than clusters have no fit
+            m = KMeans(k=k, seed=seed + r, maxIter=50, featuresCol="features", predictionCol="cluster").fit(part)
             cost = m.summary.trainingCost
             if best is None or cost < best[1]:
                 best = (m, cost)

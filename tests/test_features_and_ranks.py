@@ -54,6 +54,8 @@ def test_forecast_path_starts_at_the_spot_price(spark):
     bands = forecasts.forecast_bands(grid, spot, hours)
     row = bands.first()
     assert row["yhat"] == pytest.approx(50) and row["lower"] * row["upper"] == pytest.approx(2500)
+    worthless = forecasts.forecast_bands(grid, spot.withColumn("spot", F.lit(0.0)), hours)
+    assert worthless.count() == bands.count() and worthless.where("yhat is not null or upper is not null").count() == 0
     moved = forecasts.rebase(bands, spark.createDataFrame([("A", 60.0)], "symbol string, spot double")).orderBy("ts").first()
     assert moved["yhat"] == pytest.approx(60) and moved["lower"] == pytest.approx(row["lower"] * 1.2)
     week = forecasts.weekly_envelope(bands).first()
