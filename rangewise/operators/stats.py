@@ -7,13 +7,14 @@ instrument's history.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangewise.config import ERA_CUTOFF
-from rangewise.functions.columns import pct_change, pct_of
+from rangewise.functions.columns import clean_double, pct_change, pct_of
 from rangewise.operators.neighbours import distributed_rank
 
 
@@ -244,6 +245,23 @@ def range_histogram(metrics: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def range_density(metrics: DataFrame, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of total_pct at equally spaced ``points`` per (symbol, week_num).
+
+    The bandwidth is the sample deviation times n^(-1/5). Each value adds its share to every point and
+    the shares are averaged before the shuffle, so the work grows with the values. Groups with fewer
+    than two distinct values have no curve.
+    """
+    rows = metrics.select("symbol", "week_num", clean_double("total_pct").alias("v")).dropna(subset=["v"])
+    groups = rows.groupBy("symbol", "week_num").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"), (F.stddev_samp("v") * F.pow(F.count("v"), F.lit(-0.2))).alias("width")).filter("lo < hi")
+    number = F.col("point")
+    x = F.when(number == points - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * number / (points - 1))
+    share = F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("width"), 2) / 2) / (F.col("width") * math.sqrt(2 * math.pi))
+    spread = rows.join(groups, on=["symbol", "week_num"]).withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return spread.withColumn("x", x).groupBy("symbol", "week_num", "point", "x").agg(F.avg(share).alias("density"))
+
+
 def vix_volume_scenarios(three_week: DataFrame, windows: DataFrame) -> DataFrame:
     """Range statistics for high/low VIX crossed with high/low Monday volume (median splits)."""
     vix = windows.filter(F.col("week_num") == 3).select("symbol", F.col("mon_date").alias("monday_date"), "vix_mon_close")

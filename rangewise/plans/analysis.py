@@ -88,6 +88,11 @@ def range_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.range_histogram(_metrics(Inputs(spark, data_dir)))
 
 
+def range_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed density curve of window range %, to draw over its histogram."""
+    return stats.range_density(_metrics(Inputs(spark, data_dir)))
+
+
 def vix_volume_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-week ranges by VIX and volume scenario."""
     from rangewise.operators.windows import three_week_windows

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,12 @@ def test_errors_of_predictions(spark):
     found = models.errors(rows, "y")
     assert found["n"] == 3 and found["mae"] == pytest.approx(2 / 3) and found["r2"] == pytest.approx(0.75)
     assert models.errors(rows.limit(0), "y") == {"n": 0, "rmse": None, "mae": None, "r2": None}
+
+
+def test_density_equals_a_direct_sum(spark):
+    values = np.random.default_rng(5).gamma(3, 1, 60)
+    rows = [("A", 1, float(v)) for v in values] + [("A", 1, None), ("A", 1, float("nan")), ("B", 1, 2.0), ("B", 1, 2.0)]
+    found = stats.range_density(spark.createDataFrame(rows, "symbol string, week_num int, total_pct double")).orderBy("point").toPandas()
+    x, width = np.linspace(values.min(), values.max(), 200), values.std(ddof=1) * 60**-0.2
+    direct = np.exp(-(((x[:, None] - values) / width) ** 2) / 2).mean(1) / width / np.sqrt(2 * np.pi)
+    assert found.symbol.unique().tolist() == ["A"] and found.x.to_numpy() == pytest.approx(x) and found.density.to_numpy() == pytest.approx(direct)
