@@ -5,8 +5,8 @@ Every stage takes ``(spark, docs, data_dir)`` and returns the columns of ``docs`
 1. languages: documents without a clear language go
 2. quality: documents that are too short, too repetitive or incompressible go
 3. near duplicates: one document of each group stays
-4. mix: blocks of words are drawn so that the sources meet their target weights; each row is a stretch of a document
-5. encoding: the texts of the mix become sentencepiece ids
+4. mix: blocks of words are drawn so that the sources meet their target weights; each row is a whole block of one source
+5. encoding: the texts of the blocks become sentencepiece ids
 
 An empty table passes through all stages. A null text has no language and goes in the first one.
 """
@@ -25,6 +25,9 @@ from rangewise.llm.pieces import encode_pieces
 from rangewise.llm.quality import measure_quality
 from rangewise.llm.storage import written
 
+#: Words of a block of the mix.
+CONTEXT_WORDS = 512
+
 
 def _rows(docs: DataFrame) -> DataFrame:
     """Whole rows as keys of an operator, so that its verdict needs no join."""
@@ -48,8 +51,17 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The stretches of documents in the blocks of a mix whose sources meet their target weights."""
-    return make_mix(docs).parts.select("row.*").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """The blocks of a mix whose sources meet their target weights, as long as a training context.
+
+    A text holds the words of a block in order, with a line break where a document ends. All columns but
+    ``text`` and ``n_chars`` are those of the document with which the block begins.
+    """
+    blocks = make_mix(docs, block_words=CONTEXT_WORDS).blocks
+    text = F.array_join(F.transform("parts", lambda part: part["row"]["text"]), "\n")
+    mixed = blocks.select(F.col("parts")[0]["row"].alias("row"), text.alias("text")).select("row.*", F.col("text").alias("joined"))
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("joined").cast(docs.schema["n_chars"].dataType))
+    return mixed.withColumn("text", F.col("joined")).select(docs.columns)
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

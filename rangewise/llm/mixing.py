@@ -2,9 +2,9 @@
 
 The words of each source are packed into blocks. Every output shard draws how many of its slots
 each source fills (a multinomial draw). The slots of a source are numbered across shards and mapped
-through pseudorandom permutations of its blocks, one for each pass over the source, and the blocks
-are joined by that index. The texts of the mix are cut from the documents where its blocks begin and
-end. Everything is expressed in DataFrame functions and any run gives the same mix for the same seed.
+through pseudorandom permutations of its blocks, one for each pass over the source, and the packed
+blocks are joined by that index. Everything is expressed in DataFrame functions and any run gives the
+same mix for the same seed.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from rangewise.llm.words import WORD
 
 BLOCK_WORDS = 64
 _SPACE = r"[\x20\x09-\x0D]*+"
-#: The words of a block with all white space around them.
-BLOCK = rf"{_SPACE}(?:[^\x20\x09-\x0D]++{_SPACE}){{1,{BLOCK_WORDS}}}+"
+#: So many words with all white space around them; longer blocks are made of several such pieces.
+PIECE = rf"{_SPACE}(?:[^\x20\x09-\x0D]++{_SPACE}){{1,{BLOCK_WORDS}}}+"
 SHARD_SLOTS = 4096
 SHARDS_PER_TASK = 8
 ROUNDS = 20
@@ -103,28 +103,38 @@ def drawn_blocks(sources: DataFrame, seed: int) -> DataFrame:
 class Mix(NamedTuple):
     """A mix of sources.
 
-    ``parts`` has a row for each stretch of a document in a block of the mix: ``shard``, ``place`` (a
-    pseudorandom number; the blocks of a shard are in its order), ``at`` (the stretch's first word
-    within the block), ``first`` (the same word within the document), ``words``, ``document`` and
-    ``row``, which is the input row with the stretch as its text.
+    ``blocks`` has a row for each block of the mix: ``shard``, ``place`` (a pseudorandom number; the
+    blocks of a shard are in its order), ``source`` and ``parts``, the stretches of documents that it
+    holds, in their order: ``at`` (the stretch's first word within the block), ``first`` (the same word
+    within the document), ``words``, ``document`` and ``row``, which is the input row with the stretch
+    as its text.
 
     ``documents`` has a row for each input row: ``document`` (null without words), ``key``, ``size``,
     ``source_size`` and ``target``.
     """
 
-    parts: DataFrame
+    blocks: DataFrame
     documents: DataFrame
 
+    @property
+    def parts(self) -> DataFrame:
+        """A row for each stretch of a document in a block."""
+        return self.blocks.select("shard", "place", F.inline("parts"))
+
 
 def make_mix(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 17,
-    key: str = "doc_id", text: str = "text", source: str = "source",
+    key: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS,
 ) -> Mix:
-    """Draw the mix and cut its texts from the documents.
+    """Pack the documents into blocks and draw the mix from them.
 
-    Words are packed into blocks without regard to where documents end. A null source is a source of
-    its own. Repeated rows are documents of their own. ``docs`` is read twice and must not change.
+    Words are packed into blocks of ``block_words`` (a multiple of ``BLOCK_WORDS``) without regard to
+    where documents end; the last block of a source may be shorter. A source comes within a block of
+    its target. A null source is a source of its own. Repeated rows are documents of their own.
+    ``docs`` is read twice and must not change.
     """
+    if block_words < 1 or block_words % BLOCK_WORDS:
+        raise ValueError(f"block_words must be a multiple of {BLOCK_WORDS}, not {block_words}")
     group = F.pmod(F.xxhash64(docs[key]), F.lit(ORDER_GROUPS))
     # A null source gets a name behind all others, which begin with a smaller character.
     name = F.coalesce(F.concat(F.lit("="), docs[source].cast("string")), F.lit(">"))
@@ -133,7 +143,7 @@ def make_mix(
     rows = written(docs.select(docs[key].alias("key"), size.alias("size"), *same))
     groups = rows.groupBy("source", "group").agg(F.sum("size").alias("words"))
     sizes = groups.groupBy("source").agg(F.sum("words").alias("source_size"))
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    blocks = F.ceil(F.col("source_size") / block_words)
     slots = F.when(F.col("source_size") > 0, F.round(blocks * F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     sources = written(source_targets(sizes, weights, share, most).withColumns({"blocks": blocks, "slots": slots}))
 
@@ -144,39 +154,42 @@ def make_mix(
     placed = rows.withColumn("end", F.sum("size").over(within)).join(begins, ["source", "group"])
     placed = written(placed.select("key", "source", "group", "content", "size", (F.col("begin") + F.col("end") - F.col("size")).alias("start")))
 
-    opening = F.floor(F.col("start") / BLOCK_WORDS)
-    last = F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
-    spans = placed.where("size > 0").withColumn("block", F.explode(F.sequence(opening, last)))
-    begin = F.greatest("start", F.col("block") * BLOCK_WORDS)
-    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
-    drawn = drawn_blocks(sources.select("source", "blocks", "slots"), seed)
-    drawn = drawn.select("source", "block", "shard", F.xxhash64(F.lit(seed), "source", "slot").alias("place"))
-    span = F.struct(
-        "shard", "place", (begin - F.col("block") * BLOCK_WORDS).alias("at"), (begin - F.col("start")).alias("first"),
-        (end - begin).alias("words"), (F.col("block") - opening + 1).cast("int").alias("n"),
-    )
-    spans = spans.join(drawn, ["source", "block"]).groupBy("source", "group", "content", "start").agg(F.collect_list(span).alias("spans"))
-
-    # Equal rows have one text here and a place each in the spans.
+    # Equal rows have one text here and a place each among the documents.
     others = F.struct(*(docs[c] for c in docs.columns if c != text))
     texts = docs.select(*same, others.alias("others"), docs[text].alias("text")).dropDuplicates(["source", "group", "content"])
-    # Words before the text stand for those of earlier documents in its first block.
+    # Words before the text stand for those of earlier documents in its first piece.
     before = F.pmod("start", F.lit(BLOCK_WORDS)).cast("int")
-    pieces = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), before), F.col("text")), F.lit(BLOCK), F.lit(0))
+    pieces = F.regexp_extract_all(F.concat(F.repeat(F.lit("x "), before), F.col("text")), F.lit(PIECE), F.lit(0))
+    stop = F.col("start") + F.col("size")
 
     def cut(pieces: Column) -> Column:
-        piece = lambda s: F.element_at(pieces, s["n"])
-        own = lambda s: F.when(s["n"] == 1, F.substring(piece(s), 2 * before + 1, F.length(piece(s)))).otherwise(piece(s))
-        return F.transform("spans", lambda s: s.withField("text", own(s)))
+        number = lambda word: (F.floor(word / BLOCK_WORDS) - F.floor(F.col("start") / BLOCK_WORDS) + 1).cast("int")
+
+        def stretch(block: Column) -> Column:
+            begin, end = F.greatest("start", block * block_words), F.least(stop, (block + 1) * block_words)
+            own = F.array_join(F.slice(pieces, number(begin), number(end - 1) - number(begin) + 1), "")
+            own = F.when(begin == F.col("start"), F.substring(own, 2 * before + 1, F.length(own))).otherwise(own)
+            return F.struct(
+                block.alias("block"), (begin - block * block_words).alias("at"), (begin - F.col("start")).alias("first"),
+                (end - begin).alias("words"), own.alias("text"),
+            )
+
+        return F.transform(F.sequence(F.floor(F.col("start") / block_words), F.floor((stop - 1) / block_words)), stretch)
 
-    # As an element of an array, the pieces are found once for all spans.
+    # As an element of an array, the pieces are found once for all blocks.
     parts = F.explode(F.element_at(F.transform(F.array(pieces), cut), 1))
     document = F.struct("source", "start").alias("document")
-    parts = spans.join(texts, ["source", "group", "content"]).select(document, "others", parts.alias("part"))
+    parts = placed.where("size > 0").join(texts, ["source", "group", "content"]).select("source", document, "others", parts.alias("part"))
     row = F.struct(*((F.col("part.text") if c == text else F.col("others")[c]).alias(c) for c in docs.columns))
+    part = F.struct("part.at", "part.first", "part.words", "document", row.alias("row"))
+    in_order = F.array_sort(F.collect_list(part), lambda x, y: (x["at"] - y["at"]).cast("int"))
+    packed = parts.groupBy("source", F.col("part.block").alias("block")).agg(in_order.alias("parts"))
+    # The packed blocks stay where they are; only the numbers of the drawn ones move to them.
+    drawn = drawn_blocks(sources.select("source", "blocks", "slots"), seed)
+    drawn = drawn.select("source", "block", "shard", F.xxhash64(F.lit(seed), "source", "slot").alias("place"))
     documents = placed.join(sources.select("source", "source_size", "target"), "source")
     return Mix(
-        parts.select("part.shard", "part.place", "part.at", "part.first", "part.words", "document", row.alias("row")),
+        packed.join(drawn, ["source", "block"]).select("shard", "place", "source", "parts"),
         documents.select(F.when(F.col("size") > 0, document).alias("document"), "key", "size", "source_size", "target"),
     )
 
@@ -193,8 +206,8 @@ def mix_sources(
     the block where the document begins). Other columns are left out.
     """
     mix = make_mix(docs, weights, share, most, seed, key, text, source)
-    parts = written(mix.parts, compression="zstd")
-    taken = parts.groupBy("document").agg(F.sum("words").alias("taken"), F.count_if(F.col("first") == 0).alias("copies"))
+    mix = mix._replace(blocks=written(mix.blocks, compression="zstd"))
+    taken = mix.parts.groupBy("document").agg(F.sum("words").alias("taken"), F.count_if(F.col("first") == 0).alias("copies"))
     return mix.documents.join(taken, "document", "left").select(
         F.col("key").alias(key), "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies"),

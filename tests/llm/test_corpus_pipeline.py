@@ -2,8 +2,11 @@
 
 import random
 
+from sentencepiece import SentencePieceProcessor
+
 import corpus_pipeline
 from rangewise.llm import mixing
+from rangewise.llm.storage import written
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -20,11 +23,26 @@ def test_mix_meets_its_targets_with_a_very_long_document(spark):
     targets = {"abc"[int(r["key"]) % 3]: r["target"] for r in mixing.make_mix(docs).documents.collect()}
     mixed = corpus_pipeline.mix(spark, docs, "")
     assert mixed.columns == docs.columns
-    words, long = dict.fromkeys("abc", 0), 0
+    size = corpus_pipeline.CONTEXT_WORDS
+    words, long, short = dict.fromkeys("abc", 0), 0, 0
     for r in mixed.collect():
-        n = len(r["text"].split())
-        assert r["n_chars"] == len(r["text"]) and r["text"] in texts[r["doc_id"]]
-        words[r["source"]] += n
-        long += n * (r["doc_id"] == 0)
-    assert all(abs(words[k] - targets[k]) <= 2 * mixing.BLOCK_WORDS for k in words)
+        assert r["n_chars"] == len(r["text"])
+        # A block is made of whole stretches of documents of its source, in their order.
+        stretches = r["text"].split("\n")
+        assert all(any(s in t for t in texts) for s in stretches) and stretches[0] in texts[r["doc_id"]]
+        own = r["text"].split()
+        short += len(own) != size
+        words[r["source"]] += len(own)
+        long += sum(len(s.split()) for s in stretches if s in texts[0])
+    assert short <= 2 * len(words)  # the last block of a source, at most twice
+    assert all(abs(words[k] - targets[k]) <= size for k in words)
     assert abs(long / 30_000 - targets["a"] / 38_000) < 0.1  # the long document is taken as often as its source
+
+
+def test_blocks_of_the_mix_are_encoded_whole(spark, tokenizers):
+    texts = _texts([700, 40, 1_500, 3])
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], COLUMNS)
+    mixed = written(corpus_pipeline.mix(spark, docs, ""))
+    library = SentencePieceProcessor(model_file=f"{tokenizers}/piece_bpe_32k.model")
+    expected = sorted(library.encode(r["text"]) for r in mixed.collect())
+    assert expected and expected == sorted(list(r["ids"]) for r in corpus_pipeline.encoding(spark, mixed, "").collect())
