@@ -171,6 +171,27 @@ def test_mix_holds_the_texts_of_its_blocks(docs, texts):
     assert complete and all("".join(t for _, t in sorted(again[k].items())) == whole[k] for k in complete)
 
 
+def test_texts_of_the_mix_stay_together_once_they_are_cut(docs):
+    conf, setting = docs.sparkSession.conf, "spark.sql.requireAllClusterKeysForCoPartition"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        mix = mixing.make_mix(docs, share=1.5)
+        plan = mix.slices._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        conf.set(setting, before)
+    cut = next(i for i, line in enumerate(plan) if "Generate" in line and "regexp_extract_all" in line)
+    depth, above = plan[cut].index("Generate"), []
+    for line in reversed(plan[:cut]):  # the steps that take in the cut texts
+        at = next(i for i, c in enumerate(line) if c.isalpha())
+        if at < depth:
+            depth, above = at, [*above, line[at:]]
+    assert above and not any(step.startswith("Exchange") for step in above)
+    columns = ["shard", "place", "part.at", "part.first", "part.words", "part.document", "part.row.text"]
+    listed = lambda rows: sorted(map(str, rows.select("shard", "place", F.explode("parts").alias("part")).select(columns).collect()))
+    assert listed(mix.slices) == listed(mix.blocks)
+
+
 def test_shuffle_is_a_permutation(spark):
     for n in (1, 2, 37):
         got = spark.range(n).select(mixing.shuffled(F.col("id"), F.lit(n), F.lit(1)).alias("x")).collect()
